@@ -32,21 +32,25 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared folder.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder, registered for ``DataFrame.checkpoint``.
 
-    The shared folder is the session's ``spark.checkpoint.dir``.  On a local
-    master without one, a private temporary folder is registered once so that
+    The folder is the session's ``spark.checkpoint.dir``.  On a local master
+    without one, a private temporary folder is registered once so that
     single-machine runs work; on a cluster the setting is required.
     """
     root = _checkpoint_root(spark)
     if root is None:
         master = spark.sparkContext.master
         if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for job output"
-            )
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return root
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return f"{shared_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
