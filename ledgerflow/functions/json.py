@@ -81,13 +81,16 @@ def member(doc: Column | str, name: str) -> Column:
     return F.variant_get(col_(doc), f"$.{name}", "variant")
 
 
-def variant_kind(x: Column | str) -> Column:
-    """JSON kind of a VARIANT: object, array, string, number, boolean or null."""
+def variant_kind(x: Column | str, schema: Column | None = None) -> Column:
+    """JSON kind of a VARIANT: object, array, string, number, boolean or null.
+
+    ``schema`` may pass an already computed ``schema_of_variant(x)``.
+    """
     x = col_(x)
-    sch = F.schema_of_variant(x)
+    sch = F.schema_of_variant(x) if schema is None else schema
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(x), F.lit("null"))
+        .when(sch == "VOID", F.lit("null"))
         .when(sch == "STRING", F.lit("string"))
         .when(sch == "BOOLEAN", F.lit("boolean"))
         .when(sch.startswith("OBJECT"), F.lit("object"))
@@ -96,15 +99,20 @@ def variant_kind(x: Column | str) -> Column:
     )
 
 
-def field_text(x: Column | str, kind: Column | None = None) -> Column:
-    """Text of a member VARIANT with the tree-model rules (see module doc)."""
+def field_text(x: Column | str, kind: Column | None = None, text: Column | None = None) -> Column:
+    """Text of a member VARIANT with the tree-model rules (see module doc).
+
+    ``kind`` and ``text`` (``try_variant_get(x, '$', 'string')``) may be
+    passed when already computed.
+    """
     x = col_(x)
     kind = variant_kind(x) if kind is None else kind
+    text = F.try_variant_get(x, "$", "string") if text is None else text
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(kind == "null", F.lit("null"))
         .when(kind.isin("object", "array"), F.lit(""))
-        .otherwise(F.try_variant_get(x, "$", "string"))
+        .otherwise(text)
     )
 
 
@@ -115,21 +123,18 @@ def trim_ws(s: Column) -> Column:
 def text_to_long(s: Column) -> Column:
     """Numeric text as a long: integer text, else decimal text truncated."""
     t = trim_ws(s)
-    return F.coalesce(
-        t.try_cast("bigint"),
-        t.try_cast("decimal(38,9)").try_cast("bigint"),
-        t.try_cast("double").try_cast("bigint"),
-    )
+    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
 
 
-def lenient_long(x: Column | str, kind: Column | None = None) -> Column:
+def lenient_long(x: Column | str, kind: Column | None = None, text: Column | None = None) -> Column:
     """Member VARIANT as a long, never failing (NULL only when absent)."""
     x = col_(x)
     kind = variant_kind(x) if kind is None else kind
+    text = F.try_variant_get(x, "$", "string") if text is None else text
     return (
         F.when(x.isNull(), F.lit(None).cast("bigint"))
         .when(kind == "number", F.coalesce(F.try_variant_get(x, "$", "bigint"), F.lit(0)))
-        .when(kind == "string", F.coalesce(text_to_long(F.try_variant_get(x, "$", "string")), F.lit(0)))
+        .when(kind == "string", F.coalesce(text_to_long(text), F.lit(0)))
         .when(kind == "boolean", F.when(F.try_variant_get(x, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
         .otherwise(F.lit(0))
         .cast("bigint")

@@ -26,6 +26,18 @@ DOCUMENT_FIELDS = NAME_FIELDS + BALANCE_FIELDS
 _ENV = ["key", "value", "partition", "offset", "timestamp"]
 
 
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Pass the parsed columns through a one-row generator.
+
+    Catalyst pushes filters down through projections by substituting the
+    projected expressions into the filter; on a parser's output that would
+    copy the whole parse into every predicate and evaluate it again per
+    reference.  Filters are not pushed below a generator, so everything above
+    this point reads the parsed columns instead of re-deriving them.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_documents(df: DataFrame, keep_doc: bool = False) -> DataFrame:
     """Envelope plus ``doc`` (strict VARIANT or NULL) and kind flags.
 
@@ -41,7 +53,7 @@ def parse_documents(df: DataFrame, keep_doc: bool = False) -> DataFrame:
         F.col("doc").isNotNull().alias("json_ok"),
         (F.col("doc").isNotNull() & J.starts_object("value")).alias("is_object"),
     )
-    return out if keep_doc else out.drop("doc")
+    return parsed_once(out if keep_doc else out.drop("doc"))
 
 
 def _members(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
@@ -51,10 +63,20 @@ def _members(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
 
 
 def _kinds(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """Add ``_k_<name>`` (JSON kind) and ``_t_<name>`` (scalar text) per member.
+
+    Each variant function runs once per member in its own projection, so the
+    generated code stays small and nothing is evaluated twice.
+    """
+    probe = []
+    for n in names:
+        x = F.col(f"_x_{n}")
+        probe += [x, F.schema_of_variant(x).alias(f"_s_{n}"), F.try_variant_get(x, "$", "string").alias(f"_t_{n}")]
+    p = df.select(*keep, *probe)
     cols = []
     for n in names:
-        cols += [F.col(f"_x_{n}"), J.variant_kind(f"_x_{n}").alias(f"_k_{n}")]
-    return df.select(*keep, *cols)
+        cols += [F.col(f"_x_{n}"), J.variant_kind(f"_x_{n}", F.col(f"_s_{n}")).alias(f"_k_{n}"), F.col(f"_t_{n}")]
+    return p.select(*keep, *cols)
 
 
 def status_records(df: DataFrame) -> DataFrame:
@@ -70,7 +92,7 @@ def status_records(df: DataFrame) -> DataFrame:
     keep = _ENV + ["value_null", "json_ok", "is_object"]
     m = _kinds(_members(p, STATUS_FIELDS, keep), STATUS_FIELDS, keep)
     has = {n: F.col(f"_x_{n}").isNotNull() for n in STATUS_FIELDS}
-    text = {n: J.field_text(f"_x_{n}", F.col(f"_k_{n}")) for n in STATUS_FIELDS}
+    text = {n: J.field_text(f"_x_{n}", F.col(f"_k_{n}"), F.col(f"_t_{n}")) for n in STATUS_FIELDS}
     valid = F.col("is_object") & has["PAYMENT_ID"] & has["UPDATE_TIME"] & has["STATUS"] & has["REASON_CODE"]
     problem = (
         F.when(F.col("value_null"), F.lit("null_value"))
@@ -79,7 +101,7 @@ def status_records(df: DataFrame) -> DataFrame:
     )
     for n in STATUS_FIELDS:
         problem = problem.when(~has[n], F.lit(f"missing:{n}"))
-    return m.select(
+    return parsed_once(m.select(
         *_ENV,
         epoch_ms("timestamp").alias("ts_ms"),
         "value_null",
@@ -90,10 +112,10 @@ def status_records(df: DataFrame) -> DataFrame:
         F.col("_k_PAYMENT_ID").alias("payment_id_kind"),
         text["STATUS"].alias("status"),
         text["REASON_CODE"].alias("reason_code"),
-        J.lenient_long("_x_UPDATE_TIME", F.col("_k_UPDATE_TIME")).alias("update_time"),
+        J.lenient_long("_x_UPDATE_TIME", F.col("_k_UPDATE_TIME"), F.col("_t_UPDATE_TIME")).alias("update_time"),
         valid.alias("valid"),
         problem.alias("problem"),
-    )
+    ))
 
 
 def normalized_status(status) -> F.Column:
@@ -129,7 +151,7 @@ def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
         k = F.col(f"_k_{n}")
         bad = k.isin("object", "array")
         if kind == "long":
-            bad = bad | (k == "boolean") | ((k == "string") & ~J.is_numeric_text(F.try_variant_get(f"_x_{n}", "$", "string")))
+            bad = bad | (k == "boolean") | ((k == "string") & ~J.is_numeric_text(F.col(f"_t_{n}")))
         bad_type = bad_type | F.coalesce(bad, F.lit(False))
     error = (
         F.when(tombstone, F.lit(None).cast("string"))
@@ -142,16 +164,16 @@ def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     for n, kind in fields.items():
         x, k = F.col(f"_x_{n}"), F.col(f"_k_{n}")
         if kind == "text":
-            v = F.when(k.isin("string", "number", "boolean"), F.try_variant_get(x, "$", "string"))
+            v = F.when(k.isin("string", "number", "boolean"), F.col(f"_t_{n}"))
         else:
             v = (
                 F.when(k == "number", F.try_variant_get(x, "$", "bigint"))
-                .when(k == "string", J.text_to_long(F.try_variant_get(x, "$", "string")))
+                .when(k == "string", J.text_to_long(F.col(f"_t_{n}")))
                 .otherwise(F.lit(0))
             )
             v = F.coalesce(v, F.lit(0)).cast("bigint")
         values.append(F.when(ok, v).alias(n))
-    return m.select(
+    return parsed_once(m.select(
         "key",
         "partition",
         "offset",
@@ -159,7 +181,7 @@ def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
         tombstone.alias("is_tombstone"),
         *values,
         error.alias("error"),
-    )
+    ))
 
 
 def decode_transactions(df: DataFrame) -> DataFrame:
@@ -187,7 +209,7 @@ def document_records(df: DataFrame) -> DataFrame:
     cols = []
     has = {n: F.col(f"_x_{n}").isNotNull() for n in DOCUMENT_FIELDS}
     for n in NAME_FIELDS:
-        cols.append(J.field_text(f"_x_{n}", F.col(f"_k_{n}")).alias(n))
+        cols.append(J.field_text(f"_x_{n}", F.col(f"_k_{n}"), F.col(f"_t_{n}")).alias(n))
     bal_text = {}
     for n in BALANCE_FIELDS:
         k = F.col(f"_k_{n}")
@@ -208,4 +230,4 @@ def document_records(df: DataFrame) -> DataFrame:
         problem = problem.when(~has[n], F.lit(f"missing:{n}"))
         if n in BALANCE_FIELDS:
             problem = problem.when(J.strict_int(bal_text[n]).isNull(), F.lit(f"bad_int:{n}"))
-    return m.select(*_ENV, "value_null", "json_ok", "is_object", *cols, problem.alias("problem"))
+    return parsed_once(m.select(*_ENV, "value_null", "json_ok", "is_object", *cols, problem.alias("problem")))
