@@ -73,3 +73,10 @@ def envelope(spark: SparkSession, records: list[tuple]) -> DataFrame:
         for k, v, p, o, ms in records
     ]
     return spark.createDataFrame(rows_, ENVELOPE)
+
+
+def write_topics(spark: SparkSession, folder: str, topics: dict[str, list[tuple]]) -> str:
+    """Land made-up topics as parquet tables in ``folder`` and return it."""
+    for name, recs in topics.items():
+        envelope(spark, recs).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
