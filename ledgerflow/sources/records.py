@@ -34,8 +34,12 @@ def parsed_once(df: DataFrame) -> DataFrame:
     copy the whole parse into every predicate and evaluate it again per
     reference.  Filters are not pushed below a generator, so everything above
     this point reads the parsed columns instead of re-deriving them.
+    Envelope columns pass around the generator, so filters on them still
+    reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    passing = [c for c in df.columns if c in _ENV]
+    parsed = [c for c in df.columns if c not in _ENV]
+    return df.select(*passing, F.inline(F.array(F.struct(*[F.col(c) for c in parsed])))).select(*df.columns)
 
 
 def parse_documents(df: DataFrame, keep_doc: bool = False) -> DataFrame:
