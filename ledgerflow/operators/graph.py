@@ -4,7 +4,8 @@ Min-label propagation with pointer jumping: every vertex starts labelled by
 itself; each round it takes the smallest label among itself and its
 neighbours, then jumps to its label's label.  Rounds are joins and partial
 aggregates on vertex IDs (hub vertices are handled by map-side combining and
-adaptive skew-join splitting), and the label table is checkpointed each round
+adaptive skew-join splitting).  The edge list is checkpointed once, so whatever
+produced it runs a single time, and the label table is checkpointed each round
 so lineage stays one round deep.
 """
 
@@ -13,32 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import work_dir
+from ledgerflow.session import shared_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
-    ``vertices`` has column ``v``; ``edges`` has ``a`` and ``b`` (direction
-    ignored).  Returns ``v, component``.  ``max_rounds`` only guards against a
-    non-converging input; the loop stops as soon as no label changes.
+    ``vertices`` has column ``v``; without it, only vertices that have an edge
+    are returned.  ``edges`` has ``a`` and ``b`` (direction ignored; rows with
+    a null end or both ends equal link nothing).  Returns ``v, component``.
+    The loop ends when no label changes.
     """
-    spark = vertices.sparkSession
-    work_dir(spark, "components")  # makes sure a checkpoint folder is registered
-    e = edges.where(F.col("a") != F.col("b"))
-    both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
-        step = labels.join(nbr.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("_m", "label")).alias("label")
+    spark = edges.sparkSession
+    shared_root(spark)  # makes sure a checkpoint folder is registered
+    e = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    both = e.union(e.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("v"), F.min("b")).alias("label")).checkpoint()
+    while True:
+        near = (
+            both.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(F.min("label").alias("near"))
         )
-        jump = step.alias("x").join(step.alias("y"), F.col("x.label") == F.col("y.v"), "left").select(
-            F.col("x.v").alias("v"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
-        )
-        new = jump.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        step = labels.join(near, "v").select("v", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        target = labels.select(F.col("v").alias("label"), F.col("label").alias("jump"))
+        new = step.join(target, "label", "left").select("v", "old", F.least("label", "jump").alias("label")).checkpoint()
+        labels = new.select("v", "label")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
+            break
+    found = labels.withColumnRenamed("label", "component")
+    if vertices is None:
+        return found
+    return (
+        vertices.select("v").distinct().join(found, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
+    )
