@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
 
+# State lies on disk; without preallocation a small partition takes kilobytes, not megabytes.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FINGERPRINT = "digest string, n_chars bigint, doc_id bigint, locator string"
 
 
@@ -48,9 +53,9 @@ def ingest(docs: DataFrame, state: str, digest=sha256) -> DataFrame:
         F.input_file_name().alias("locator"),
     )
     feed.write.mode("append").parquet(f"{state}/feed")
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in _STATE_CONF}
+    for name, value in _STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "locator")).alias("keep")
         query = (
@@ -60,14 +65,15 @@ def ingest(docs: DataFrame, state: str, digest=sha256) -> DataFrame:
             .option("checkpointLocation", f"{state}/stream").start()
         )
         query.awaitTermination()
+        entries = spark.read.format("statestore").load(f"{state}/stream")
+        keep, size = entries.schema["value"].dataType.names
+        entries = entries.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
+        version = f"{state}/entries-{uuid.uuid4().hex}"
+        entries.write.parquet(version)
     finally:
-        if before is None:
-            spark.conf.unset(provider)
-        else:
-            spark.conf.set(provider, before)
-    entries = spark.read.format("statestore").load(f"{state}/stream")
-    keep, size = entries.schema["value"].dataType.names
-    return entries.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    return spark.read.parquet(version)
 
 
 def exact_duplicates(docs: DataFrame, state: str | None = None, digest=sha256) -> DataFrame:
@@ -84,8 +90,7 @@ def exact_duplicates(docs: DataFrame, state: str | None = None, digest=sha256) -
     folder = work_dir(spark, "exact-duplicates")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     state = state or f"{folder}/state-{uuid.uuid4().hex}"
-    ingest(docs, state, digest).write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries").withColumn("keep_id", -F.col("keep.minus_id"))
+    entries = ingest(docs, state, digest).withColumn("keep_id", -F.col("keep.minus_id"))
 
     # Hits: rows whose digest several documents have, with their whole text.
     text = normalised(F.col("text"))
