@@ -101,7 +101,7 @@ class Lattice:
             e = self.first[a] + used[a]
             self.target[e], self.piece[e] = a + size, piece
             used[a] += 1
-        score = np.where(self.piece < 0, vocabulary.unknown, vocabulary.score[self.piece])
+        score = np.where(self.piece < 0, vocabulary.unknown, vocabulary.score[np.maximum(self.piece, 0)])
         onward = np.where(self.target == np.repeat(end, count), n, self.target)  # place n stands for the end of every word
         # Backward pass: for the last character of every word, then the one before, and so on.
         rest = np.zeros(n + 1)
