@@ -75,6 +75,16 @@ def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _mixed(placed: DataFrame, folder: str, name: str) -> DataFrame:
+    """Postings whose members lie in several components, each with its ``main`` one."""
+    main = (
+        placed.groupBy("posting", "part").agg(F.count("*").alias("members"))
+        .groupBy("posting").agg(F.max(F.struct("members", "part"))["part"].alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1").drop("parts")
+    )
+    return _saved(main, folder, name)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose signatures collide often enough and whose full sets are similar."""
     one = sets.select(F.col("rep").alias("a"), F.col("signature").alias("sig_a"), F.col("shingles").alias("set_a"))
@@ -137,17 +147,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = _saved(_links(stars, full, percent), folder, "links")
     parts = _saved(connected_components(None, links), folder, "parts")
 
-    # Second pass: pairs that share a posting but no component.  Members of a posting's
-    # largest component need no test among themselves.
+    # Second pass: sets with a posting that holds several components.  Here a posting is a shingle itself, so
+    # sets that differ in more shingles than a link allows share none of their rarest ones.
     placed = prefix.join(leaders.select("posting"), "posting").join(parts.withColumnRenamed("v", "rep"), "rep", "left").select(
         "posting", "rep", F.coalesce("component", "rep").alias("part")
     )
-    main = (
-        placed.groupBy("posting", "part").agg(F.count("*").alias("members"))
-        .groupBy("posting").agg(F.max(F.struct("members", "part"))["part"].alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1").drop("parts")
+    open_ = placed.join(_mixed(placed, folder, "mixed-postings"), "posting").select("rep", "part").distinct()
+    posted = _saved(full.join(open_, "rep").select("rep", "part", F.explode("shingles").alias("posting")), folder, "shingles")
+    shared = posted.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
+    sizes = posted.groupBy("rep").agg(F.count("*").alias("n"))
+    least = F.ceil(F.col("n") * percent / 100)  # shingles that a link must share
+    placed = (
+        posted.join(_saved(shared, folder, "shared-shingles"), "posting").groupBy("rep", "part").agg(rarest.alias("places")).join(sizes, "rep")
+        .withColumn("taken", F.greatest(F.lit(0), F.size("places") - least + 1).cast("int"))
+        .select("rep", "part", F.explode(F.slice("places", F.lit(1), F.col("taken"))["posting"]).alias("posting"))
     )
-    open_ = _saved(placed.join(_saved(main, folder, "main"), "posting"), folder, "open")
+    placed = _saved(placed, folder, "shingle-prefix")
+    open_ = _saved(placed.join(_mixed(placed, folder, "mixed-shingles"), "posting"), folder, "open")
+    # Members of a posting's largest component need no test among themselves.
     rest = open_.where("part <> main").select("posting", F.col("rep").alias("x"), F.col("part").alias("x_part"))
     pairs = (
         rest.join(open_, "posting").where("x_part <> part")
