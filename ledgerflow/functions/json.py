@@ -121,9 +121,12 @@ def trim_ws(s: Column) -> Column:
 
 
 def text_to_long(s: Column) -> Column:
-    """Numeric text as a long: integer text, else decimal text truncated."""
+    """Numeric text as a long: integer text, else decimal text truncated.
+
+    Forms that only a cast to double knows, such as ``12d``, are not numbers here.
+    """
     t = trim_ws(s)
-    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
+    return F.when(is_numeric_text(t), F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
 def lenient_long(x: Column | str, kind: Column | None = None, text: Column | None = None) -> Column:

@@ -9,6 +9,8 @@ nothing.  Writing a new version also cuts the lineage of each merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,35 +27,44 @@ _STATE_COLS = ["is_tombstone", "partition", "offset", "timestamp"]
 
 
 class VersionedTable:
-    """Versions of a table under ``root``: ``v=<n>`` holds the state and
-    the processed offsets of version ``n``, each written once (see
-    :mod:`ledgerflow.sources.commits`)."""
+    """Versions of a table under ``root``: ``v=<n>`` holds version ``n`` of the
+    state, the offsets processed up to it and the records it rejected.  The three
+    are parts of one write with one commit marker (see :mod:`ledgerflow.sources.commits`),
+    so an interrupted merge leaves no trace and can be repeated with another increment."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state = Attempts(spark, f"{self.root}/state")
-        self._offsets = Attempts(spark, f"{self.root}/offsets")
-        self.quarantine = Attempts(spark, f"{self.root}/quarantine")
+        self._versions = Attempts(spark, f"{self.root}/versions")
 
     def version(self) -> int:
         n = 0
-        while self._state.committed(f"v={n + 1}") is not None:
+        while self._versions.committed(f"v={n + 1}") is not None:
             n += 1
         return n
 
+    def _part(self, name: str, version: int) -> DataFrame | None:
+        if not version:
+            return None
+        stored = self.spark.read.parquet(self._versions.committed(f"v={version}"))
+        return stored.where(F.col("part") == name).select(f"{name}.*")
+
     def state(self) -> DataFrame | None:
-        n = self.version()
-        return self.spark.read.parquet(self._state.committed(f"v={n}")) if n else None
+        return self._part("state", self.version())
 
     def offsets(self) -> DataFrame | None:
-        n = self.version()
-        return self.spark.read.parquet(self._offsets.committed(f"v={n}")) if n else None
+        return self._part("offsets", self.version())
+
+    def rejected(self) -> DataFrame | None:
+        """Records that any version rejected."""
+        parts = [self._part("rejected", n + 1) for n in range(self.version())]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
-    def commit(self, state: DataFrame, offsets: DataFrame) -> int:
+    def commit(self, state: DataFrame, offsets: DataFrame, rejected: DataFrame) -> int:
         n = self.version() + 1
-        self._offsets.write(f"v={n}", offsets)
-        self._state.write(f"v={n}", state)
+        parts = {"state": state, "offsets": offsets, "rejected": rejected}
+        rows = [df.select(F.lit(name).alias("part"), F.struct("*").alias(name)) for name, df in parts.items()]
+        self._versions.write(f"v={n}", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows), ("part",))
         return n
 
 
@@ -99,10 +110,9 @@ def apply_changelog_increment(table: VersionedTable, increment: DataFrame, decod
     prev_offsets = table.offsets()
     fresh = unprocessed(increment, prev_offsets)
     decoded = decoder(fresh)
-    n = table.version() + 1
-    table.quarantine.write(f"v={n}", decoded.where(F.col("key").isNull() | F.col("error").isNotNull()))
+    rejected = decoded.where(F.col("key").isNull() | F.col("error").isNotNull())
     state = merge_increment(table.state(), decoded, value_cols)
-    return table.commit(state, _merged_offsets(prev_offsets, fresh))
+    return table.commit(state, _merged_offsets(prev_offsets, fresh), rejected.select("key", "partition", "offset", "timestamp", "error"))
 
 
 def changelog_table(table: VersionedTable, value_cols: list[str]) -> DataFrame:
@@ -142,7 +152,9 @@ def apply_status_increment(table: VersionedTable, increment: DataFrame, window_m
     """
     prev_offsets = table.offsets()
     fresh = unprocessed(increment, prev_offsets)
-    inputs = summary_inputs(status_records(fresh)).withColumn(
+    inputs = summary_inputs(status_records(fresh))
+    rejected = inputs.where(~F.coalesce("valid", F.lit(False))).select("partition", "offset").distinct()
+    inputs = inputs.withColumn(
         "window_start_ms", F.floor(F.col("ts_ms") / window_ms).cast("bigint") * window_ms
     )
     initial = None
@@ -163,7 +175,7 @@ def apply_status_increment(table: VersionedTable, increment: DataFrame, window_m
     state = new.select("summary_key", "window_start_ms", F.array_sort(F.array_distinct("entries")).alias("entries"))
     offs = _merged_offsets(prev_offsets, fresh.withColumn("_ts", F.unix_millis("timestamp")),
                            [F.max("_ts").alias("stream_time_ms")])
-    return table.commit(state, offs)
+    return table.commit(state, offs, rejected)
 
 
 def summary_table(table: VersionedTable, window_ms: int = WINDOW_MS) -> DataFrame:

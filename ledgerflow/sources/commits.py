@@ -38,18 +38,18 @@ class Attempts:
     def names(self) -> list[str]:
         return [n for n in self._list(self.root) if not n.startswith(("_", "."))]
 
-    def write(self, name: str, df: DataFrame) -> str:
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as ``name`` unless it is already committed."""
         done = self.committed(name)
         if done is not None:
             return done
         path = f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
-    def read_all(self) -> DataFrame | None:
-        """All committed names, with their name folders as partition columns."""
-        paths = [p for p in (self.committed(n) for n in self.names()) if p is not None]
+    def read_all(self, without: str | None = None) -> DataFrame | None:
+        """All committed names but ``without``, with their name folders as partition columns."""
+        paths = [p for p in (self.committed(n) for n in self.names() if n != without) if p is not None]
         if not paths:
             return None
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")

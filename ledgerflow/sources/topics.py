@@ -28,24 +28,19 @@ def topic_path(tables_dir: str, topic: str) -> str:
 
 
 def read_topic(
-    spark: SparkSession, tables_dir: str, topic: str, fmt: str = "parquet", spread: bool = True
+    spark: SparkSession, tables_dir: str, topic: str, fmt: str = "parquet", parts: int | None = None
 ) -> DataFrame:
     """Read one landed topic in its envelope.
 
     ``fmt`` may be any batch source that yields the envelope columns
     (``parquet``, ``json``, ``orc``); a broker source is read with
-    :func:`read_broker`.  With ``spread``, a landing that the scan cannot
-    split into as many tasks as the cluster runs (few files or row groups)
-    is spread round-robin first, so that payload parsing, the costly step,
-    uses every core; a large landing keeps the scan's own splits.
+    :func:`read_broker`.  A topic landed as few large files can be dealt to
+    ``parts`` tasks before its payloads are parsed; by default the scan's own
+    splits stay.
     """
     configure(spark)
     df = as_envelope(spark.read.format(fmt).load(topic_path(tables_dir, topic)))
-    if spread:
-        n = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < n:
-            df = df.repartition(n)
-    return df
+    return df if parts is None else df.repartition(parts)
 
 
 def read_broker(spark: SparkSession, topic: str, options: dict[str, str], stream: bool = False) -> DataFrame:

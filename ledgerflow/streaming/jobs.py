@@ -7,10 +7,10 @@ broker source works the same way through :func:`ledgerflow.sources.topics.read_b
 * extract: stateless; each micro-batch writes extracted rows and quarantined
   records into write-once folders named by batch id, so a replayed batch
   finds its output committed and nothing is written twice;
-* status summary: watermark of 2 minutes (the grace period), 5-minute event
-  time windows, update mode; each micro-batch writes the updated windows;
-* windowed reconcile: stream-stream full outer join within +/- 2 minutes,
-  watermarks of 1 minute on both sides, append mode;
+* status summary: each micro-batch is merged into a versioned table of 5-minute
+  windows, with the grace period measured per topic partition;
+* windowed reconcile: stream-stream full outer join within +/- 2 minutes, append
+  mode; a watermark that trails by the files' disorder only clears state;
 * table reconcile: keyed state per payment with ``applyInPandasWithState``,
   re-emitting the joined row on every change and reporting an unmatched key
   once when its event-time timeout fires.
@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators import fold, joins
-from ledgerflow.plans import documents
-from ledgerflow.plans.status import summary_inputs
+from ledgerflow.operators import joins
+from ledgerflow.plans import documents, tables
 from ledgerflow.sources.commits import Attempts
 from ledgerflow.sources.records import (
     CARD_FIELDS,
@@ -32,14 +31,12 @@ from ledgerflow.sources.records import (
     decode_card_details,
     decode_transactions,
     document_records,
-    status_records,
 )
 from ledgerflow.sources.topics import ENVELOPE_DDL, as_envelope, topic_path
 
-WINDOW = "5 minutes"
-GRACE = "2 minutes"
-INTERVAL_MS = 120_000
-JOIN_GRACE = "1 minute"
+#: How far apart in record time the files of a topic may arrive.  A topic landed one partition
+#: after the other needs its whole time span; one landed as it grows needs little.
+DISORDER = "8 days"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -77,24 +74,29 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def start_customer_extract(
-    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, dedup_delay: str = "2 hours",
-    available_now: bool = True,
+    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True, files: int = 1
 ) -> StreamingQuery:
-    """Start the extract stream.
+    """Start the extract stream, with ``files`` topic files per micro-batch.
 
-    Copies of a record (same partition and offset) are dropped within
-    ``dedup_delay`` of event time, which must exceed the topic's lateness.
+    A copy of a record (same partition and offset) is dropped however late it
+    comes: each batch leaves out what earlier batches committed.
     """
-    recs = document_records(read_topic_stream(spark, tables_dir, "doc_msgs"))
+    recs = document_records(read_topic_stream(spark, tables_dir, "doc_msgs", files))
     recs = recs.select("key", "partition", "offset", "timestamp", *documents.DOCUMENT_FIELDS, "problem")
-    recs = recs.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-
     extract_out, quarantine_out = Attempts(spark, f"{dest}/extract"), Attempts(spark, f"{dest}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        extract_out.write(f"batch_id={batch_id}", documents.extract_records(batch))
-        quarantine_out.write(f"batch_id={batch_id}", documents.quarantine_records(batch))
+        name = f"batch_id={batch_id}"
+        batch = batch.dropDuplicates(["partition", "offset"]).persist()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        fresh = batch
+        for done in (extract_out.read_all(without=name), quarantine_out.read_all(without=name)):
+            if done is not None and low is not None:
+                # the range lets the scan skip files and row groups of other offsets
+                near = done.where(F.col("offset").between(low, high)).select("partition", "offset")
+                fresh = fresh.join(near, ["partition", "offset"], "left_anti")
+        extract_out.write(name, documents.extract_records(fresh))
+        quarantine_out.write(name, documents.quarantine_records(fresh))
         batch.unpersist()
 
     w = recs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -113,50 +115,40 @@ def read_extract_output(spark: SparkSession, dest: str) -> DataFrame:
 def start_status_summary(
     spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the summary stream in update mode; each micro-batch writes the
-    windows it changed, with their full entry lists."""
-    inputs = summary_inputs(status_records(read_topic_stream(spark, tables_dir, "status_msgs")))
-    inputs = inputs.where(F.col("summary_key").isNotNull()).withColumn("ts", F.timestamp_millis("ts_ms"))
-    agg = (
-        inputs.withWatermark("ts", GRACE)
-        .groupBy("summary_key", F.window("ts", WINDOW).alias("w"))
-        .agg(F.array_sort(F.collect_set(F.when(F.col("valid"), fold.entry()))).alias("entries"))
-    )
-    out = agg.select("summary_key", F.unix_millis(F.col("w.start")).alias("window_start_ms"), "entries")
+    """Start the summary stream: each micro-batch is merged into the window summary table.
 
-    updates = Attempts(spark, f"{dest}/updates")
+    The table carries each topic partition's stream time from batch to batch, so
+    the grace period drops the same records as in batch, whichever partition is read
+    first.  Files of one partition must come in offset order.
+    """
+    table = summary_stream_table(spark, dest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates.write(f"batch_id={batch_id}", batch)
+        batch.persist()
+        tables.apply_status_increment(table, batch)
+        batch.unpersist()
 
-    w = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = read_topic_stream(spark, tables_dir, "status_msgs").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def summary_stream_table(spark: SparkSession, dest: str) -> tables.VersionedTable:
+    return tables.VersionedTable(spark, f"{dest}/summary")
+
+
 def read_status_summary(spark: SparkSession, dest: str) -> DataFrame:
-    """Latest written state of every window, folded, single-event windows left out."""
-    u = Attempts(spark, f"{dest}/updates").read_all()
-    latest = u.groupBy("summary_key", "window_start_ms").agg(F.max_by("entries", "batch_id").alias("entries"))
-    bounds = fold.first_last(F.col("entries"))
-    out = latest.select(
-        F.col("summary_key").alias("payment_id"),
-        F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + 300_000).alias("window_end"),
-        bounds["first"].alias("first_event"),
-        bounds["last"].alias("last_event"),
-        fold.texts(F.col("entries")).alias("events"),
-    )
-    return out.where(F.size("events") != 1)
+    """Latest state of every window, single-event windows left out."""
+    return tables.summary_table(summary_stream_table(spark, dest))
 
 
 # ---------------------------------------------------------------------------
 # Windowed reconcile
 
 
-def _stream_events(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+def _stream_events(df: DataFrame, cols: list[str], prefix: str, disorder: str) -> DataFrame:
     e = df.where(F.col("key").isNotNull() & ~F.col("is_tombstone") & F.col("error").isNull())
-    e = e.withWatermark("timestamp", JOIN_GRACE).dropDuplicatesWithinWatermark(["partition", "offset"])
+    e = e.withWatermark("timestamp", disorder).dropDuplicatesWithinWatermark(["partition", "offset"])
     return e.select(
         F.col("key").alias(f"{prefix}key"),
         F.col("timestamp").alias(f"{prefix}ts"),
@@ -166,12 +158,13 @@ def _stream_events(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
 
 def start_windowed_reconcile(
     spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, stamp_ms: int | None = None,
-    available_now: bool = True,
+    disorder: str = DISORDER, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the windowed reconcile stream: matches as soon as both sides are
-    seen, unmatched events once the watermark passes their interval."""
-    p = _stream_events(decode_transactions(read_topic_stream(spark, tables_dir, "txn_msgs")), list(TRANSACTION_FIELDS), "p_")
-    c = _stream_events(decode_card_details(read_topic_stream(spark, tables_dir, "card_msgs")), list(CARD_FIELDS), "c_")
+    seen, unmatched events once the watermark (largest record time minus
+    ``disorder``) passes their interval."""
+    p = _stream_events(decode_transactions(read_topic_stream(spark, tables_dir, "txn_msgs")), list(TRANSACTION_FIELDS), "p_", disorder)
+    c = _stream_events(decode_card_details(read_topic_stream(spark, tables_dir, "card_msgs")), list(CARD_FIELDS), "c_", disorder)
     cond = (F.col("p_key") == F.col("c_key")) & F.col("c_ts").between(
         F.col("p_ts") - F.expr("INTERVAL 2 MINUTES"), F.col("p_ts") + F.expr("INTERVAL 2 MINUTES")
     )
@@ -205,7 +198,7 @@ _SIDE_COLUMNS = "key string, side string, partition int, offset bigint, ts_ms bi
 TABLE_STATE_SCHEMA = (
     "p_seen boolean, p_live boolean, p_paymentID string, p_time bigint, p_fromID string, p_toID string, "
     "p_max_ts bigint, c_seen boolean, c_live boolean, c_paymentID string, c_cardID string, c_max_ts bigint, "
-    "last_change bigint, reported boolean"
+    "last_change bigint, reported boolean, p_partition int, p_offset bigint, c_partition int, c_offset bigint"
 )
 
 TABLE_OUTPUT_SCHEMA = (
@@ -258,7 +251,8 @@ def table_reconcile_state_fn(timeout_ms: int):
 
     empty = {"p_seen": False, "p_live": False, "p_paymentID": None, "p_time": None, "p_fromID": None, "p_toID": None,
              "p_max_ts": None, "c_seen": False, "c_live": False, "c_paymentID": None, "c_cardID": None,
-             "c_max_ts": None, "last_change": None, "reported": False}
+             "c_max_ts": None, "last_change": None, "reported": False,
+             "p_partition": None, "p_offset": None, "c_partition": None, "c_offset": None}
     state_cols = list(empty)
 
     def fn(key, pdfs, state):
@@ -289,6 +283,11 @@ def table_reconcile_state_fn(timeout_ms: int):
         rows = rows.sort_values(["_ots", "_side_rank", "partition", "offset"])
         out = []
         for r in rows.itertuples(index=False):
+            s = "p" if r.side == "parent" else "c"
+            last = (st[f"{s}_partition"], st[f"{s}_offset"])
+            if None not in last and (r.partition, r.offset) <= last:
+                continue  # a copy, or a version that a newer one has replaced
+            st[f"{s}_partition"], st[f"{s}_offset"] = int(r.partition), int(r.offset)
             if r.side == "parent":
                 st["p_seen"], st["p_live"] = True, not r.is_tombstone
                 st["p_paymentID"], st["p_time"] = r.paymentID, r.paymenttimeinMS
@@ -301,20 +300,20 @@ def table_reconcile_state_fn(timeout_ms: int):
             st["last_change"] = max(x for x in (st["last_change"], r.ts_ms) if x is not None and not pd.isna(x))
             st["reported"] = False
             out.append(merged(k, st, "change", r.side, int(r.partition), int(r.offset)))
-        if not st["p_live"] and not st["c_live"]:
-            state.remove()
-        else:
+        if out:
+            # Deleted keys keep their offsets too, so that a late copy cannot bring them back.
             state.update(tuple(None if (isinstance(st[c], float) and pd.isna(st[c])) else st[c] for c in state_cols))
             if st["p_live"] != st["c_live"]:
-                state.setTimeoutTimestamp(int(st["last_change"]) + timeout_ms)
-        yield pd.DataFrame(out)
+                due = int(st["last_change"]) + timeout_ms
+                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+            yield pd.DataFrame(out)
 
     return fn
 
 
 def start_table_reconcile(
     spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, timeout_ms: int = 120_000,
-    lateness: str = "1 hour", available_now: bool = True,
+    lateness: str = DISORDER, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the table reconcile stream.
 
