@@ -160,14 +160,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = (
         posted.join(_saved(shared, folder, "shared-shingles"), "posting").groupBy("rep", "part").agg(rarest.alias("places")).join(sizes, "rep")
         .withColumn("taken", F.greatest(F.lit(0), F.size("places") - least + 1).cast("int"))
-        .select("rep", "part", F.explode(F.slice("places", F.lit(1), F.col("taken"))["posting"]).alias("posting"))
+        .select("rep", "part", "n", F.size("places").alias("shared"), F.posexplode(F.slice("places", F.lit(1), F.col("taken"))["posting"]).alias("at", "posting"))
+        .select("rep", "part", "n", "posting", (F.col("shared") - F.col("at")).alias("left"))
     )
     placed = _saved(placed, folder, "shingle-prefix")
     open_ = _saved(placed.join(_mixed(placed, folder, "mixed-shingles"), "posting"), folder, "open")
     # Members of a posting's largest component need no test among themselves.
-    rest = open_.where("part <> main").select("posting", F.col("rep").alias("x"), F.col("part").alias("x_part"))
+    # From the first posting that two linked sets share, both must have enough of them left for the link.
+    rest = open_.where("part <> main").select(
+        "posting", F.col("rep").alias("x"), F.col("part").alias("x_part"), F.col("n").alias("x_n"), F.col("left").alias("x_left")
+    )
+    enough = (100 + percent) * F.least("left", "x_left") >= percent * (F.col("n") + F.col("x_n"))
     pairs = (
-        rest.join(open_, "posting").where("x_part <> part")
+        rest.join(open_, "posting").where("x_part <> part").where(enough)
         .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
