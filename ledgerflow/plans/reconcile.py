@@ -292,6 +292,16 @@ def windowed_reconcile(
     ).select(*WINDOWED_COLUMNS)
 
 
+def windowed_reconcile_records(
+    spark: SparkSession, tables_dir: str, dest: str | None = None, within_ms: int = INTERVAL_MS, stamp_ms: int = 0
+) -> DataFrame:
+    """The windowed reconcile's sink records: key and JSON value of each row, one destination per route."""
+    dest = dest or work_dir(spark, "windowed-reconcile-records")
+    names = ["key", "route", "parent_partition", "parent_offset", "child_partition", "child_offset"]
+    rows = windowed_reconcile_frame(spark, tables_dir, within_ms, stamp_ms).select(*names, full_payment_json().alias("value"))
+    return sinks.materialize(spark, rows, f"{dest}/routes", ["route"]).select(*names, "value")
+
+
 def reconcile_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly windowed-reconcile rows per route."""
     r = windowed_pairs(spark, tables_dir, stamp_ms=0)

@@ -1,12 +1,15 @@
 """Streams over topics landed as several files, stopped midway and restarted."""
 
+import json
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from conftest import data_dir
-from ledgerflow.plans import documents, reconcile, status
+from ledgerflow.plans import documents, reconcile, status, tables
 from ledgerflow.sources.commits import Attempts
 from ledgerflow.streaming import jobs
 
@@ -62,3 +65,35 @@ def test_last_table_row_per_key_equals_the_batch_join(spark):
     live = {k: v for k, v in final.items() if any(v)}
     want = reconcile.current_payment_join(spark, data_dir("sf0.001")).collect()
     assert live == {r["key"]: (r["parentPresent"], r["childPresent"]) for r in want}
+
+
+def test_interrupted_merge_leaves_no_trace(spark):
+    topic = tables.read_topic(spark, data_dir("sf0.001"), "txn_msgs")
+    table = tables.VersionedTable(spark, tempfile.mkdtemp())
+    halves, thirds = tables.offset_increments(spark, topic, 2), tables.offset_increments(spark, topic, 3)
+    fields = list(tables.TRANSACTION_FIELDS)
+
+    def broken(records):
+        stop = F.when(F.col("offset") >= 0, F.raise_error(F.lit("stopped"))).cast("string")
+        return tables.decode_transactions(records).withColumn("paymentID", F.coalesce(stop, "paymentID"))
+
+    with pytest.raises(Exception, match="stopped"):
+        tables.apply_changelog_increment(table, halves[0], broken, fields)
+    assert table.version() == 0 and table.state() is None
+    for increment in thirds:
+        tables.apply_changelog_increment(table, increment, tables.decode_transactions, fields)
+    got = tables.changelog_table(table, fields)
+    want = reconcile.latest_transactions(spark, data_dir("sf0.001"))
+    common = [c for c in want.columns if c in got.columns]
+    assert spark_rows(got.select(*common)) == spark_rows(want.select(*common))
+    assert table.rejected().count() > 0
+
+
+def test_sink_records_hold_the_windowed_rows(spark):
+    records = reconcile.windowed_reconcile_records(spark, data_dir("sf0.001")).collect()
+    want = reconcile.windowed_reconcile_frame(spark, data_dir("sf0.001"), stamp_ms=0).collect()
+    place = ["key", "route", "parent_partition", "parent_offset", "child_partition", "child_offset"]
+    fields = ["paymentID", "cardID", "paymenttimeinMS", "fromID", "toID", "creationTime", "parentPresent", "childPresent"]
+    key = lambda r: str([r[c] for c in place])
+    assert {key(r): json.loads(r["value"]) for r in records} == {key(r): {f: r[f] for f in fields} for r in want}
+    assert len(records) == len(want)
