@@ -96,7 +96,7 @@ def shard_by_curve(docs: DataFrame, dimensions: list[str], shards: int = 8, carr
     placed = spark.read.parquet(f"{folder}/sorted")
     counts = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}  # one number per task
     total, before, starts = sum(counts.values()), 0, []
-    for part in range(parts):
+    for part in range(max(counts, default=0) + 1):
         starts.append(before)
         before += counts.get(part, 0)
     rank = F.element_at(F.array(*(F.lit(s).cast("bigint") for s in starts)), F.col("part") + 1) + F.col("place")
