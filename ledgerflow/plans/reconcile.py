@@ -28,6 +28,7 @@ from ledgerflow.sources.topics import CARD_TOPIC, TRANSACTION_TOPIC, distinct_re
 TIMEOUT_MS = 120_000
 INTERVAL_MS = 120_000
 INTERVAL_BUCKET_MS = 30 * 60_000
+HOUR_MS = 3_600_000
 
 PARENT_COLS = list(TRANSACTION_FIELDS)
 CHILD_COLS = list(CARD_FIELDS)
@@ -196,6 +197,11 @@ def table_reconcile_changelog(spark: SparkSession, tables_dir: str, stamp_ms: in
     offset; each applied record emits the key's merged state, or a tombstone
     row when neither side is present.
     """
+    return _joined_changes(spark, tables_dir, stamp_ms).drop("changed_at")
+
+
+def _joined_changes(spark: SparkSession, tables_dir: str, stamp_ms: int | None = None) -> DataFrame:
+    """The table join's change stream with ``changed_at``, the time that orders a key's changes."""
     def side(recs, name, cols):
         r = recs.where(F.col("key").isNotNull() & F.col("error").isNull())
         return r.select(
@@ -215,16 +221,16 @@ def table_reconcile_changelog(spark: SparkSession, tables_dir: str, stamp_ms: in
     w = Window.partitionBy("key").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     s = u.select(
-        "key", "side", "partition", "offset",
+        "key", "side", "partition", "offset", F.col("_ots").alias("changed_at"),
         F.row_number().over(w).cast("int").alias("version"),
         F.last("_pv", ignorenulls=True).over(run).alias("_p"),
         F.last("_cv", ignorenulls=True).over(run).alias("_c"),
     )
     pstate = F.when(~F.col("_p.is_tombstone"), F.col("_p"))
     cstate = F.when(~F.col("_c.is_tombstone"), F.col("_c"))
-    s = s.select("key", "version", "side", "partition", "offset", pstate.alias("p"), cstate.alias("c"))
+    s = s.select("key", "version", "side", "partition", "offset", "changed_at", pstate.alias("p"), cstate.alias("c"))
     merged = joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms)
-    out = s.select("key", "version", "side", "partition", "offset",
+    out = s.select("key", "version", "side", "partition", "offset", "changed_at",
                    joins.route(F.col("p").isNotNull(), F.col("c").isNotNull()).alias("_route"), *merged)
     none = F.col("_route").isNull()
     return out.select(
@@ -232,7 +238,38 @@ def table_reconcile_changelog(spark: SparkSession, tables_dir: str, stamp_ms: in
         F.coalesce("_route", F.lit("tombstone")).alias("route"),
         "paymentID", "cardID",
         F.when(~none, F.col("paymenttimeinMS")).alias("paymenttimeinMS"),
-        "fromID", "toID", "creationTime", "parentPresent", "childPresent",
+        "fromID", "toID", "creationTime", "parentPresent", "childPresent", "changed_at",
+    )
+
+
+def unmatched_backlog_hourly(spark: SparkSession, tables_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Keys that wait for their other side at each full UTC hour, and those that have waited longer than the timeout.
+
+    Each state of a key adds one at the first hour that sees it and takes one off after the last, so a long wait
+    costs two rows, however many hours it spans.
+    """
+    changes = _joined_changes(spark, tables_dir, 0).select("key", "version", "route", F.unix_millis("changed_at").alias("t"))
+    hour = lambda ms: F.floor(ms / F.lit(HOUR_MS)).cast("bigint") + 1  # first full hour later than ms
+    states = changes.select(
+        "route", "t", hour(F.col("t")).alias("waits"), hour(F.col("t") + F.lit(timeout_ms)).alias("late"),
+        hour(F.lead("t").over(Window.partitionBy("key").orderBy("version"))).alias("over"),
+    )
+    step = lambda h, waiting, overdue: F.struct(h.alias("h"), F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue"))
+    over = F.col("over")
+    steps = F.array(
+        step(F.col("waits"), 1, 0), step(over, -1, 0),
+        step(F.when(over.isNull() | (F.col("late") < over), F.col("late")), 0, 1),
+        step(F.when(F.col("late") < over, over), 0, -1),
+    )
+    moves = states.select("route", F.inline(steps)).where("h IS NOT NULL")
+    span = states.agg(F.min("waits").alias("a"), F.max("waits").alias("b")).where("a IS NOT NULL")
+    hours = span.select(F.explode(F.sequence("a", "b")).alias("h"))
+    grid = hours.select("h", F.explode(F.array(F.lit("orphan"), F.lit("childless"))).alias("route"))
+    per_hour = moves.groupBy("h", "route").agg(F.sum("waiting").alias("waiting"), F.sum("overdue").alias("overdue"))
+    so_far = Window.partitionBy("route").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(per_hour, ["h", "route"], "left").select(
+        F.timestamp_millis(F.col("h") * HOUR_MS).alias("hour"), "route",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(f"n_{c}") for c in ("waiting", "overdue")],
     )
 
 

@@ -32,6 +32,7 @@ GRACE_MS = 2 * 60_000
 FINAL_STATUSES = ["SETTLED", "REJECTED", "FAILED", "REVERSED", "CANCELLED"]
 HISTORY_BLOCK_OFFSETS = 1 << 16
 TRANSITION_BUCKET_MS = 3_600_000
+HISTORY_BUCKET_MS = 10 * 60_000
 
 
 def status_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,6 +335,44 @@ def payment_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payment_status_history(spark: SparkSession, tables_dir: str, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFrame:
+    """Each payment's status periods with start and end, to look up the status at any past moment.
+
+    A period is a run of records with equal status and reason, in order of record time.  Runs are found within time buckets; a
+    small table of buckets tells how many periods a payment had before and whether the first one goes on.  So no
+    task sorts a hot payment's whole history.
+    """
+    r = valid_status(spark, tables_dir, "timestamp", "payment_id", "status", "reason_code").select(
+        "payment_id", "timestamp", F.struct("status", "reason_code").alias("s"), F.struct("timestamp", "partition", "offset").alias("o"),
+        F.floor(F.unix_millis("timestamp") / F.lit(bucket_ms)).cast("bigint").alias("b"),
+    )
+    inner = Window.partitionBy("payment_id", "b").orderBy("o")
+    r = r.withColumn("last_s", F.lag("s").over(inner))
+    r = r.withColumn("starts", (F.col("last_s").isNotNull() & ~F.col("s").eqNullSafe(F.col("last_s"))).cast("bigint"))
+    r = r.withColumn("nth", F.sum("starts").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = r.groupBy("payment_id", "b").agg(
+        F.min_by("s", "o").alias("first"), F.max_by("s", "o").alias("last"), F.sum("starts").alias("inside")
+    )
+    along = Window.partitionBy("payment_id").orderBy("b")
+    buckets = buckets.withColumn("opens", (~F.col("first").eqNullSafe(F.lag("last").over(along))).cast("bigint"))
+    buckets = buckets.select(
+        "payment_id", "b", "opens", (F.sum(F.col("opens") + F.col("inside")).over(along) - F.col("inside")).alias("before")
+    )
+    r = r.join(buckets, ["payment_id", "b"]).select(
+        "payment_id", "timestamp", "s", (F.col("before") + F.col("nth")).alias("seq"),
+        F.when(F.col("last_s").isNull(), F.col("opens")).otherwise(F.col("starts")).alias("starts"),
+    )
+    # The first record of a period also ends the one before.
+    own = F.struct("seq", "s", F.col("timestamp").alias("at"), F.lit(None).cast("timestamp").alias("ends"))
+    end = F.struct((F.col("seq") - 1).alias("seq"), F.lit(None).cast(r.schema["s"].dataType).alias("s"),
+                   F.lit(None).cast("timestamp").alias("at"), F.col("timestamp").alias("ends"))
+    marks = F.when((F.col("starts") == 1) & (F.col("seq") > 1), F.array(own, end)).otherwise(F.array(own))
+    periods = r.select("payment_id", F.inline(marks)).groupBy("payment_id", "seq").agg(
+        F.max("s").alias("s"), F.min("at").alias("valid_from"), F.max("ends").alias("valid_to"), F.count("at").alias("n_records")
+    )
+    return periods.select("payment_id", "seq", "s.status", "s.reason_code", "valid_from", "valid_to", "n_records")
+
+
 def status_transitions(spark: SparkSession, tables_dir: str, bucket_ms: int = TRANSITION_BUCKET_MS) -> DataFrame:
     """Consecutive (from_status, to_status) pairs of each payment's history.
 

@@ -196,6 +196,23 @@ def decode_card_details(df: DataFrame) -> DataFrame:
     return decode_changelog(df, CARD_FIELDS)
 
 
+def account_versions(df: DataFrame) -> DataFrame:
+    """Account records with their ``status``, when that is text.
+
+    A null value or the literal ``null`` deletes the account (``is_tombstone``); any other value that is not a
+    strict JSON object has ``error`` ``not_json``.
+    """
+    p = parse_documents(df, keep_doc=True)
+    tombstone = F.col("value_null") | (F.col("json_ok") & F.is_variant_null("doc"))
+    p = p.withColumn("is_tombstone", F.coalesce(tombstone, F.lit(False)))
+    keep = ["key", "partition", "offset", "timestamp", "is_object", "is_tombstone"]
+    m = _kinds(_members(p, ["status"], keep), ["status"], keep)
+    return parsed_once(m.select(
+        *keep[:4], "is_tombstone", F.when(F.col("_k_status") == "string", F.col("_t_status")).alias("status"),
+        F.when(~F.col("is_object") & ~F.col("is_tombstone"), F.lit("not_json")).alias("error"),
+    ))
+
+
 def document_records(df: DataFrame) -> DataFrame:
     """Payment documents with the seven customer fields read.
 

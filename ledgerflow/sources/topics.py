@@ -20,6 +20,7 @@ STATUS_TOPIC = "status_msgs"
 TRANSACTION_TOPIC = "txn_msgs"
 CARD_TOPIC = "card_msgs"
 DOCUMENT_TOPIC = "doc_msgs"
+ACCOUNT_TOPIC = "account_msgs"
 TOPICS = [STATUS_TOPIC, TRANSACTION_TOPIC, CARD_TOPIC, DOCUMENT_TOPIC]
 
 

@@ -27,7 +27,7 @@ def norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        return (v - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, (np.integer,)):
