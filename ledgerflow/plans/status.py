@@ -266,8 +266,11 @@ def windowed_summary_records(spark: SparkSession, tables_dir: str, dest: str | N
 
 def largest_status_windows(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The payment windows with the longest status histories."""
-    s = payment_status_summary_frame(spark, tables_dir).select(
-        "payment_id", "window_start", F.size("events").cast("bigint").alias("n_events")
+    kept = kept_summary_records(status_topic(spark, tables_dir))
+    s = (
+        kept.groupBy("summary_key", "window_start_ms").agg(F.count(F.when(F.col("valid"), 1)).alias("n_events"))
+        .where("n_events <> 1")
+        .select(F.col("summary_key").alias("payment_id"), from_epoch_ms("window_start_ms").alias("window_start"), "n_events")
     )
     order = [F.col("n_events").desc(), F.col("payment_id").asc(), F.col("window_start").asc()]
     return _ranked(s.orderBy(*order).limit(top), order, ["payment_id", "window_start", "n_events"])
@@ -335,6 +338,29 @@ def payment_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payment_status_events(
+    spark: SparkSession, tables_dir: str, block_offsets: int = HISTORY_BLOCK_OFFSETS
+) -> DataFrame:
+    """Each payment's status history in arrival order, one row per entry, numbered from 1.
+
+    Entries are numbered within offset blocks; a small table of blocks tells how many entries a payment had
+    before.  So neither a row nor a task grows with a payment's history.
+    """
+    r = valid_status(spark, tables_dir, "payment_id", "status", "reason_code").select(
+        "payment_id", "partition", "offset", J.status_event_text("status", "reason_code").alias("event_text"),
+        F.floor(F.col("offset") / F.lit(block_offsets)).cast("bigint").alias("block"),
+    )
+    block = ["payment_id", "partition", "block"]
+    nth = F.row_number().over(Window.partitionBy(*block).orderBy("offset"))
+    along = Window.partitionBy("payment_id").orderBy("partition", "block").rowsBetween(Window.unboundedPreceding, -1)
+    before = r.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).select(
+        *block, F.coalesce(F.sum("n").over(along), F.lit(0)).alias("before")
+    )
+    return r.withColumn("nth", nth).join(before, block).select(
+        "payment_id", (F.col("before") + F.col("nth")).alias("seq"), "event_text", "partition", "offset"
+    )
+
+
 def payment_status_history(spark: SparkSession, tables_dir: str, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFrame:
     """Each payment's status periods with start and end, to look up the status at any past moment.
 
@@ -505,12 +531,16 @@ def approx_distinct_payments_per_window(
 
 
 def _retry_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partition and (key, value, timestamp): landed rows and offsets."""
-    raw = read_topic(spark, tables_dir, STATUS_TOPIC)
-    per_offset = raw.groupBy("partition", "key", "value", "timestamp", "offset").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_offset.groupBy("partition", "key", "value", "timestamp").agg(
-        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_offsets"), F.min("offset").alias("offset")
+    """Per partition and (key, value, timestamp): landed rows and offsets.
+
+    Values are compared by digest, so payloads are not shuffled.
+    """
+    raw = read_topic(spark, tables_dir, STATUS_TOPIC).select(
+        "partition", "key", F.sha2("value", 256).alias("digest"), "timestamp", "offset"
     )
+    record = ["partition", "key", "digest", "timestamp"]
+    per_offset = raw.groupBy(*record, "offset").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_offset.groupBy(*record).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_offsets"))
 
 
 def redelivered_status_records(spark: SparkSession, tables_dir: str) -> DataFrame:
