@@ -42,6 +42,21 @@ def card_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_card_details(read_topic(spark, tables_dir, CARD_TOPIC))
 
 
+Sides = tuple[DataFrame, DataFrame]
+
+
+def stored_sides(spark: SparkSession, tables_dir: str, dest: str) -> Sides:
+    """Decoded transactions and card details, stored so that several outputs share one decode."""
+    return (
+        sinks.materialize(spark, transaction_records(spark, tables_dir), f"{dest}/transactions"),
+        sinks.materialize(spark, card_records(spark, tables_dir), f"{dest}/card-details"),
+    )
+
+
+def decoded_sides(spark: SparkSession, tables_dir: str) -> Sides:
+    return transaction_records(spark, tables_dir), card_records(spark, tables_dir)
+
+
 def decode_transactions_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction topic decoded, tombstones kept, errors marked."""
     return distinct_records(transaction_records(spark, tables_dir))
@@ -52,22 +67,22 @@ def decode_card_details_topic(spark: SparkSession, tables_dir: str) -> DataFrame
     return distinct_records(card_records(spark, tables_dir))
 
 
-def malformed_join_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sides = []
-    for side, recs in (("parent", transaction_records), ("child", card_records)):
-        r = recs(spark, tables_dir).where(F.col("key").isNotNull() & F.col("error").isNotNull())
-        sides.append(
+def malformed_join_report(sides: Sides) -> DataFrame:
+    reports = []
+    for side, recs in zip(("parent", "child"), sides, strict=True):
+        r = recs.where(F.col("key").isNotNull() & F.col("error").isNotNull())
+        reports.append(
             distinct_records(
                 r.select(F.lit(side).alias("side"), "partition", "offset", "key", "timestamp", F.col("error").alias("reason"))
             )
         )
-    return sides[0].unionByName(sides[1])
+    return reports[0].unionByName(reports[1])
 
 
 def malformed_join_records(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Quarantine report of join-topic records that fail decoding."""
     dest = dest or work_dir(spark, "join-quarantine")
-    return sinks.materialize(spark, malformed_join_report(spark, tables_dir), dest)
+    return sinks.materialize(spark, malformed_join_report(decoded_sides(spark, tables_dir)), dest)
 
 
 def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,15 +107,15 @@ def latest_card_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Table reconcile
 
 
-def _joined_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _joined_tables(sides: Sides) -> DataFrame:
     """Current parent and child per key, full outer joined; with last_change.
 
     ``last_change`` is the key's largest decoded record time on both sides,
     tombstones included, so each side keeps its tombstoned keys until the
     join has read their times.
     """
-    t = latest_per_key(transaction_records(spark, tables_dir), PARENT_COLS, keep_tombstones=True)
-    c = latest_per_key(card_records(spark, tables_dir), CHILD_COLS, keep_tombstones=True)
+    t = latest_per_key(sides[0], PARENT_COLS, keep_tombstones=True)
+    c = latest_per_key(sides[1], CHILD_COLS, keep_tombstones=True)
     j = joins.table_outer_join(t, c)
     live_p = F.when(~F.col("p.is_tombstone"), F.col("p"))
     live_c = F.when(~F.col("c.is_tombstone"), F.col("c"))
@@ -112,14 +127,14 @@ def _joined_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("p").isNotNull() | F.col("c").isNotNull())
 
 
-def current_payment_join_frame(spark: SparkSession, tables_dir: str, stamp_ms: int | None = None) -> DataFrame:
-    j = _joined_tables(spark, tables_dir)
+def current_payment_join_frame(sides: Sides, stamp_ms: int | None = None) -> DataFrame:
+    j = _joined_tables(sides)
     return j.select("key", *joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms), "last_change")
 
 
 def current_payment_join(spark: SparkSession, tables_dir: str, stamp_ms: int | None = None) -> DataFrame:
     """Current transaction ⟗ current card details per key, merged."""
-    return current_payment_join_frame(spark, tables_dir, stamp_ms).drop("last_change")
+    return current_payment_join_frame(decoded_sides(spark, tables_dir), stamp_ms).drop("last_change")
 
 
 def encode_full_payments(spark: SparkSession, tables_dir: str, stamp_ms: int = 0) -> DataFrame:
@@ -145,9 +160,9 @@ def _as_of(spark: SparkSession, tables_dir: str, as_of_ms: int | None) -> F.Colu
 
 def table_reconcile_frame(
     spark: SparkSession, tables_dir: str, timeout_ms: int = TIMEOUT_MS, as_of_ms: int | None = None,
-    stamp_ms: int | None = None,
+    stamp_ms: int | None = None, sides: Sides | None = None,
 ) -> DataFrame:
-    j = current_payment_join_frame(spark, tables_dir, stamp_ms)
+    j = current_payment_join_frame(sides or decoded_sides(spark, tables_dir), stamp_ms)
     r = j.withColumn("route", joins.route(F.col("parentPresent"), F.col("childPresent")))
     timed_out = joins.age_band(F.unix_millis("last_change"), _as_of(spark, tables_dir, as_of_ms), timeout_ms)
     r = r.where((F.col("route") == "matched") | timed_out)
@@ -165,9 +180,10 @@ def table_reconcile(
     routed rows.
     """
     dest = dest or work_dir(spark, "table-reconcile")
-    sinks.write_table(malformed_join_report(spark, tables_dir), f"{dest}/quarantine")
+    sides = stored_sides(spark, tables_dir, f"{dest}/decoded")
+    sinks.write_table(malformed_join_report(sides), f"{dest}/quarantine")
     rows = sinks.materialize(
-        spark, table_reconcile_frame(spark, tables_dir, timeout_ms, as_of_ms, stamp_ms), f"{dest}/rows"
+        spark, table_reconcile_frame(spark, tables_dir, timeout_ms, as_of_ms, stamp_ms, sides), f"{dest}/rows"
     )
     sinks.write_table(rows.select("route", "key", full_payment_json().alias("value")), f"{dest}/routes", ["route"])
     return rows
@@ -286,12 +302,12 @@ def _events(recs: DataFrame, cols: list[str]) -> DataFrame:
 
 def windowed_pairs(
     spark: SparkSession, tables_dir: str, within_ms: int = INTERVAL_MS, bucket_ms: int = INTERVAL_BUCKET_MS,
-    stamp_ms: int | None = None,
+    stamp_ms: int | None = None, sides: Sides | None = None,
 ) -> DataFrame:
     """Interval outer join of transaction and card events, merged, with each
     side's record time kept for reporting."""
-    p = _events(transaction_records(spark, tables_dir), PARENT_COLS)
-    c = _events(card_records(spark, tables_dir), CHILD_COLS)
+    parents, children = sides or decoded_sides(spark, tables_dir)
+    p, c = _events(parents, PARENT_COLS), _events(children, CHILD_COLS)
     j = joins.interval_outer_join(p, c, within_ms, max(bucket_ms, within_ms))
     return j.select(
         "key",
@@ -312,8 +328,8 @@ WINDOWED_COLUMNS = [
 
 
 def windowed_reconcile_frame(spark: SparkSession, tables_dir: str, within_ms: int = INTERVAL_MS,
-                             stamp_ms: int | None = None) -> DataFrame:
-    return windowed_pairs(spark, tables_dir, within_ms, stamp_ms=stamp_ms).select(*WINDOWED_COLUMNS)
+                             stamp_ms: int | None = None, sides: Sides | None = None) -> DataFrame:
+    return windowed_pairs(spark, tables_dir, within_ms, stamp_ms=stamp_ms, sides=sides).select(*WINDOWED_COLUMNS)
 
 
 def windowed_reconcile(
@@ -323,9 +339,10 @@ def windowed_reconcile(
     """The windowed reconcile job in batch: decode, quarantine, join and write
     matched, orphan and childless rows to their own destinations."""
     dest = dest or work_dir(spark, "windowed-reconcile")
-    sinks.write_table(malformed_join_report(spark, tables_dir), f"{dest}/quarantine")
+    sides = stored_sides(spark, tables_dir, f"{dest}/decoded")
+    sinks.write_table(malformed_join_report(sides), f"{dest}/quarantine")
     return sinks.materialize(
-        spark, windowed_reconcile_frame(spark, tables_dir, within_ms, stamp_ms), f"{dest}/routes", ["route"]
+        spark, windowed_reconcile_frame(spark, tables_dir, within_ms, stamp_ms, sides), f"{dest}/routes", ["route"]
     ).select(*WINDOWED_COLUMNS)
 
 

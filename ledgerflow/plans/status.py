@@ -33,6 +33,11 @@ FINAL_STATUSES = ["SETTLED", "REJECTED", "FAILED", "REVERSED", "CANCELLED"]
 HISTORY_BLOCK_OFFSETS = 1 << 16
 TRANSITION_BUCKET_MS = 3_600_000
 HISTORY_BUCKET_MS = 10 * 60_000
+#: What the summary and its quarantine report need of a parsed record.
+PARSED_COLUMNS = [
+    "key", "partition", "offset", "timestamp", "ts_ms", "value_null", "json_ok", "valid", "problem",
+    "payment_id", "status", "reason_code", "update_time",
+]
 
 
 def status_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +81,8 @@ def rekey_status_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(r.select("partition", "offset", new_key.alias("new_key"), "value", "timestamp"))
 
 
-def malformed_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = status_topic(spark, tables_dir).where(F.col("problem").isNotNull())
+def malformed_status_report(records: DataFrame) -> DataFrame:
+    r = records.where(F.col("problem").isNotNull())
     return distinct_records(
         r.select("partition", "offset", "key", "timestamp", F.col("problem").alias("reason"))
     )
@@ -90,7 +95,7 @@ def malformed_status_records(spark: SparkSession, tables_dir: str, dest: str | N
     checkpoint folder by default) and returned as written.
     """
     dest = dest or work_dir(spark, "status-quarantine")
-    return sinks.materialize(spark, malformed_status_report(spark, tables_dir), dest)
+    return sinks.materialize(spark, malformed_status_report(status_topic(spark, tables_dir)), dest)
 
 
 # ---------------------------------------------------------------------------
@@ -208,12 +213,12 @@ def payment_status_summary(
 
     Writes the quarantine report and the summaries keyed by payment and
     window start (binary window key, JSON value) and returns the summaries.
+    The parsed fields are stored first, so that all outputs share one parse.
     """
     dest = dest or work_dir(spark, "status-summary")
-    sinks.write_table(malformed_status_report(spark, tables_dir), f"{dest}/quarantine")
-    summary = sinks.materialize(
-        spark, payment_status_summary_frame(spark, tables_dir, window_ms, grace_ms), f"{dest}/summary"
-    )
+    records = sinks.materialize(spark, status_topic(spark, tables_dir).select(*PARSED_COLUMNS), f"{dest}/parsed")
+    sinks.write_table(malformed_status_report(records), f"{dest}/quarantine")
+    summary = sinks.materialize(spark, summarize(kept_summary_records(records, window_ms, grace_ms), window_ms), f"{dest}/summary")
     sinks.write_keyed(summary_sink_frame(summary), "key", "value", f"{dest}/records")
     return summary
 

@@ -62,7 +62,7 @@ def test_event_text_is_raw(spark, status_dir):
 
 
 def test_quarantine_reasons(spark, status_dir):
-    r = by_offset(status.malformed_status_report(spark, status_dir), "reason")
+    r = by_offset(status.malformed_status_report(status.status_topic(spark, status_dir)), "reason")
     assert r == {9: "missing:UPDATE_TIME", 10: "not_json", 11: "not_json", 12: "not_json", 13: "not_json",
                  14: "null_value", 15: "not_object"}
 

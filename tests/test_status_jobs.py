@@ -88,3 +88,12 @@ def test_redelivery_report_and_clean_feed(spark, topic):
     assert _rows(status.dedup_status_frame(spark, topic), "partition", "offset") == [
         (0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3),
     ]
+
+
+def test_summary_job_writes_quarantine_and_summaries(spark, topic, tmp_path):
+    summary = status.payment_status_summary(spark, topic, dest=str(tmp_path / "out"))
+    assert _rows(summary.selectExpr("payment_id", "window_start", "first_event", "last_event", "size(events)")) == [
+        ("", DAY, 0, 0, 0), ("A", 0, 1000, 3000, 3), ("B", 0, 0, 0, 2),
+    ]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).where("partition = 1")
+    assert _rows(bad, "offset") == [(2,), (3,), (4,)]
