@@ -5,7 +5,8 @@ strings.  Beyond these, every long string without white space is a candidate:
 a window slides over it, and the Shannon entropy of the window is kept up to date by
 counting one character in and one out.  Windows above the threshold of the string's
 character class are joined to a span.  An allow-list suppresses strings that are
-random by nature but no secret, such as UUIDs.
+no secret, such as UUIDs, words and identifiers.  It takes about 3 % of random strings
+of 20 letters in one case for words.
 """
 
 from __future__ import annotations
@@ -31,23 +32,40 @@ _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: Bits per character from which a window of a character class counts as random.
-THRESHOLDS = {"hex": 3.2, "letters and digits": 3.7, "base64": 3.9}
-#: Strings that are random by nature: UUIDs, and words joined by signs without any digit group longer than four.
+#: Bits per character from which a window of a character class counts as random.  Of random windows over the
+#: class's alphabet (base32 for one case with digits), about one in a hundred lies below.
+THRESHOLDS = {
+    "hex": 2.9, "letters of one case": 3.2, "one case and digits": 3.3, "letters": 3.55, "letters and digits": 3.6, "base64": 3.6,
+}
+#: Letter pairs and consonant runs that words, also joined ones, hardly ever have; most random strings of 20 letters have one.
+_ODD = (
+    r"(?i:q[a-tv-z]|j[b-df-hj-np-tv-z]|v[b-df-hj-np-qs-tv-xz]|[b-df-hj-mp-tv-z]x|[bfghjkmpqvwxy]q|[bfghjkmpqvwx]z"
+    r"|x[bdgjkrvxz]|z[bcdfgjnpqrstvx]|[b-df-hj-np-tv-xz]{7})"
+)
+_PART = r"(?:[A-Z]+[a-z]{2,}|As|At|By|Do|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)"
+#: Letters written like words: in one case, capitalised or in camel case, and if longer than 11 letters without odd pairs.
+_WORD = rf"(?!(?=[A-Za-z]{{12}})[A-Za-z]*{_ODD})(?:[a-z]+{_PART}*[A-Z]*|{_PART}+[A-Z]*|[A-Z]+)"
+#: Strings that are no secret: UUIDs, and words joined by signs without any digit group longer than four.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"([A-Za-z]+|[0-9]{1,4})([-_/=+]+([A-Za-z]+|[0-9]{1,4}))*[-_/=+]*",
+    rf"[-_/=+]*({_WORD}|[0-9]{{1,4}})([-_/=+]+({_WORD}|[0-9]{{1,4}}))*[-_/=+]*",
 )
 _PLAIN = [x * log2(x) if x else 0.0 for x in range(WINDOW + 1)]
 
 
 def character_class(text: str) -> str | None:
-    """The narrowest class that holds the string; None for letters or digits alone: words and numbers."""
-    if text.isdigit() or not re.search(r"[0-9]", text):
+    """The narrowest class that holds the string without signs at its ends; None for digits or signs alone."""
+    text = text.strip("+/_=-")
+    if not text or text.isdigit():
         return None
-    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
+    digits = re.search(r"[0-9]", text)
+    if digits and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
         return "hex"
-    return "letters and digits" if text.isalnum() else "base64"
+    if not text.isalnum():
+        return "base64"
+    if text.islower() or text.isupper():
+        return "one case and digits" if digits else "letters of one case"
+    return "letters and digits" if digits else "letters"
 
 
 def random_runs(text: str, threshold: float, window: int = WINDOW) -> list[tuple[int, int]]:
