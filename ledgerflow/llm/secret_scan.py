@@ -31,6 +31,7 @@ KINDS = [*BASE_KINDS, "entropy"]
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 
 WINDOW = 20
+SIGNS = "+/_=-"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Bits per character from which a window of a character class counts as random.  Of random windows over the
 #: class's alphabet (base32 for one case with digits), about one in a hundred lies below.
@@ -55,7 +56,7 @@ _PLAIN = [x * log2(x) if x else 0.0 for x in range(WINDOW + 1)]
 
 def character_class(text: str) -> str | None:
     """The narrowest class that holds the string without signs at its ends; None for digits or signs alone."""
-    text = text.strip("+/_=-")
+    text = text.strip(SIGNS)
     if not text or text.isdigit():
         return None
     digits = re.search(r"[0-9]", text)
@@ -92,6 +93,15 @@ def random_runs(text: str, threshold: float, window: int = WINDOW) -> list[tuple
     return spans
 
 
+def _outside(text: str, start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the sorted ``spans`` leave of a string, without the sign that joins it to a span, where a window fits."""
+    for a, b in [*((a, b) for a, b in spans if a < end and start < b), (end, end)]:
+        high = a - 1 if start < a < end and text[a - 1] in SIGNS else a
+        if high - start >= WINDOW:
+            yield start, high
+        start = max(start, b + 1 if b < end and text[b] in SIGNS else b)
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all findings in order; a kind is its place in ``KINDS``."""
     found = []
@@ -101,15 +111,14 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = list(found)
+    base = sorted((a, b) for a, _, b in found)
     for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind is None or allowed.fullmatch(m[0]):
-            continue
-        for low, high in random_runs(m[0], THRESHOLDS[kind]):
-            low, high = low + m.start(), high + m.start()
-            if not any(a < high and low < b for a, _, b in base):
-                found.append((low, 3, high))
+        for start, end in _outside(text, *m.span(), base):
+            part = text[start:end]
+            kind = character_class(part)
+            if kind is None or allowed.fullmatch(part):
+                continue
+            found += [(low + start, 3, high + start) for low, high in random_runs(part, THRESHOLDS[kind])]
     return sorted(found)
 
 
