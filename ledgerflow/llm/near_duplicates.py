@@ -4,8 +4,10 @@ Every distinct shingle set is posted under each ``(coordinate, value)`` pair of
 its signature.  Two sets that agree in at least ``matches`` of ``coordinates``
 must share one of their ``coordinates - matches + 1`` rarest postings, so only
 that prefix is joined; postings with a single member, or whose members are
-already connected, are skipped.  Pairs that collide often enough are confirmed
-on their full shingle sets, and confirmed links are closed to components.
+already connected, are skipped.  These pairs are compared on their full shingle
+sets, and confirmed links are closed to components.  A pair whose signatures agree in fewer
+coordinates can be missed: at most 0.035 % of pairs with a similarity of exactly 0.80,
+and 0.0002 % at 0.85.
 
 Large groups of near copies do not produce all their pairs: the first pass links
 the members of a posting to one leader, and the second tests only pairs that
@@ -86,16 +88,14 @@ def _mixed(placed: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose signatures collide often enough and whose full sets are similar."""
-    one = sets.select(F.col("rep").alias("a"), F.col("signature").alias("sig_a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("rep").alias("b"), F.col("signature").alias("sig_b"), F.col("shingles").alias("set_b"))
-    collisions = F.size(F.filter(F.arrays_zip("sig_a", "sig_b"), lambda x: x["sig_a"] == x["sig_b"]))
+    """The pairs ``a, b`` whose full sets are similar."""
+    one = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a"))
+    two = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
     return (
         pairs.join(one, "a").join(two, "b")
         .where(100 * F.least(F.size("set_a"), F.size("set_b")) >= percent * F.greatest(F.size("set_a"), F.size("set_b")))
-        .where(collisions >= MATCHES)
         .where(100 * both >= percent * (sizes - both))
         .select("a", "b")
     )
@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         prefix.join(leaders, "posting").select(F.col("rep").alias("doc_id")).distinct(), "doc_id"
     )
     full = shingle_sets(texts, words, full=True).select(F.col("doc_id").alias("rep"), "shingles").dropDuplicates(["rep"])
-    full = _saved(full.join(sets.select("rep", "signature"), "rep"), folder, "candidates")
+    full = _saved(full.join(sets.select("rep"), "rep"), folder, "candidates")
     links = _saved(_links(stars, full, percent), folder, "links")
     parts = _saved(connected_components(None, links), folder, "parts")
 

@@ -2,7 +2,7 @@
 
 import random
 
-from ledgerflow.llm.near_duplicates import near_duplicates
+from ledgerflow.llm.near_duplicates import _links, near_duplicates
 
 
 def _set(text, size):
@@ -52,6 +52,13 @@ def test_groups_match_brute_force(spark):
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_links_depend_on_full_sets_alone(spark):
+    rows = [(1, [1] * 64, list(range(18))), (2, [2] * 64, list(range(2, 20))), (3, [1] * 64, list(range(3, 21)))]
+    sets = spark.createDataFrame(rows, "rep bigint, signature array<int>, shingles array<bigint>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a bigint, b bigint")
+    assert [tuple(r) for r in _links(pairs, sets, 80).collect()] == [(1, 2)]  # 16 of 20, and 15 of 21
+
+
 def test_empty_table_and_odd_ids(spark):
     schema = "doc_id bigint, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
