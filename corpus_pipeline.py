@@ -43,8 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their weights 5, 2 and 1, in turn."""
-    copies = mix_sources(docs, [5.0, 2.0, 1.0], share=1.5).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.expr("sequence(1L, copies)"))).select(*docs.columns)
+    mixed = mix_sources(docs, [5.0, 2.0, 1.0], share=1.5, carry=True).where("copies > 0")
+    return mixed.select("doc", F.explode(F.expr("sequence(1L, copies)"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

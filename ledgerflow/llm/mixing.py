@@ -20,11 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import with_defaults, word_count
+from ledgerflow.llm.text import word_count
 from ledgerflow.session import work_dir
 
 #: Documents folded in one block of the reduction tree.
 BLOCK = 200
+KINDS = {"doc_id": "bigint", "text": "string", "source": "string"}
 
 
 def targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -82,7 +83,7 @@ def _fold(group: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, seed: int = 1, block: int = BLOCK
+    docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, seed: int = 1, block: int = BLOCK, carry: bool = False
 ) -> DataFrame:
     """How often each document enters a mix in which the sources have the given weights.
 
@@ -91,15 +92,19 @@ def mix_sources(
     ``taken`` is ``copies * size``, and ``copies`` is the whole number below or above
     ``target / source_size``, so never above ``most`` rounded up.  Null sources form one source.  A document
     without words gets one copy, as it takes nothing.  The choice depends on ``seed``, ``doc_id`` and size only,
-    so reruns agree; rows that repeat a ``doc_id`` are rounded separately but in no fixed order.
+    so reruns agree; rows that repeat a ``doc_id`` are rounded separately but in no fixed order.  With ``carry``,
+    a struct ``doc`` holds all columns of the row in ``docs``, also where ``doc_id`` is null or repeated.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "mixing")
-    sized = with_defaults(docs, doc_id="bigint", text="string", source="string").select(
-        "doc_id", "source", word_count(F.col("text")).alias("size")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)) if carry else F.lit(None).cast("int")
+    named = ((F.col(f"`{c}`") if c in docs.columns else F.lit(None)).cast(t).alias(c) for c, t in KINDS.items())
+    stored = docs.select(*named, whole.alias("doc")).select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"), "doc"
     )
-    sized.write.parquet(f"{folder}/sizes")
-    sized = spark.read.parquet(f"{folder}/sizes")
+    stored.write.parquet(f"{folder}/sizes")
+    stored = spark.read.parquet(f"{folder}/sizes")
+    sized = stored.drop("doc")
     wanted = targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")), weights, share, most
     ).withColumn("source_no", F.xxhash64("source", F.col("source").isNull()))
@@ -109,7 +114,6 @@ def mix_sources(
         .join(wanted.drop("source"), "source_no")
         .withColumn("rate", rate).withColumn("base", F.floor(F.col("rate") + 1e-9))
         .withColumn("part", F.greatest(F.lit(0.0), F.col("rate") - F.col("base")))
-        .withColumn("row", F.monotonically_increasing_id())
     )
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
@@ -142,8 +146,11 @@ def mix_sources(
         )
     extra = reduce(DataFrame.unionByName, decided) if decided else spark.createDataFrame([], "row bigint, extra int")
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("base") + F.coalesce("extra", F.lit(0)))
-    return rows.join(extra, "row", "left").withColumn("copies", copies.cast("bigint")).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+    found = rows.join(extra, "row", "left").withColumn("copies", copies.cast("bigint"))
+    if carry:
+        found = found.join(stored.select("row", "doc"), "row")
+    return found.select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *["doc"] * carry
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from corpus_pipeline import mix
 from ledgerflow.llm.mixing import mix_sources, targets
 from ledgerflow.session import shared_root
 
@@ -39,6 +40,14 @@ def test_excess_is_shared_again_by_weight(spark):
     assert {k: round(v, 6) for k, v in got.items()} == {"a": 20, "b": 200, "c": 390, None: 1000}
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None, "", "a", 1), (None, "\n", "a", 2), (3, "", "b", 3)]  # without words, each gets one copy
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int")
+    got = mix(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[3]) == rows
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert mix_sources(docs, [1.0]).count() == 0
