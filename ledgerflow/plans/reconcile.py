@@ -309,17 +309,20 @@ def windowed_pairs(
     parents, children = sides or decoded_sides(spark, tables_dir)
     p, c = _events(parents, PARENT_COLS), _events(children, CHILD_COLS)
     j = joins.interval_outer_join(p, c, within_ms, max(bucket_ms, within_ms))
-    return j.select(
-        "key",
+    return j.select(*joined_columns(stamp_ms), F.col("p.ts_ms").alias("parent_ts_ms"), F.col("c.ts_ms").alias("child_ts_ms"))
+
+
+def joined_columns(stamp_ms: int | None) -> list[F.Column]:
+    """Columns of a routed row from ``key`` and the structs ``p`` and ``c`` of an interval join."""
+    return [
+        F.col("key"),
         joins.route(F.col("p").isNotNull(), F.col("c").isNotNull()).alias("route"),
         F.col("p.partition").alias("parent_partition"),
         F.col("p.offset").alias("parent_offset"),
         F.col("c.partition").alias("child_partition"),
         F.col("c.offset").alias("child_offset"),
         *joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms),
-        F.col("p.ts_ms").alias("parent_ts_ms"),
-        F.col("c.ts_ms").alias("child_ts_ms"),
-    )
+    ]
 
 
 WINDOWED_COLUMNS = [

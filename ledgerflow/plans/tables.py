@@ -1,104 +1,54 @@
-"""Tables kept current by merging increments of a topic.
+"""Tables kept current by merging increments of a topic, in any order.
 
-An increment is a set of ``(partition, offset)`` ranges.  Each merge reads
-the table's current version, merges the increment into it and writes the
-next version; processed offsets per partition are recorded with it, so
-records already merged are skipped and re-running an increment changes
-nothing.  Writing a new version also cuts the lineage of each merge.
+An increment is any set of records.  Each merge writes the next version of the table, and merges are
+maxima, minima and unions of sets: repeated records, repeated increments and increments that
+arrive out of offset order all lead to the same table.  Writing a new version also cuts the lineage of each merge.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import fold
+from ledgerflow.operators.as_of import version_in_force
 from ledgerflow.operators.changelog import merge_increment
-from ledgerflow.operators.stream_time import with_stream_time
-from ledgerflow.plans.status import WINDOW_MS, GRACE_MS, summary_inputs
+from ledgerflow.operators.offset_ranges import offset_ranges
+from ledgerflow.operators.stream_time import window_start_ms
+from ledgerflow.plans.status import GRACE_MS, WINDOW_MS, summary_inputs
 from ledgerflow.session import configure, work_dir
-from ledgerflow.sources.commits import Attempts
+from ledgerflow.sources.commits import VersionedTable
 from ledgerflow.sources.records import CARD_FIELDS, TRANSACTION_FIELDS, decode_card_details, decode_transactions, status_records
-from ledgerflow.sources.topics import CARD_TOPIC, STATUS_TOPIC, TRANSACTION_TOPIC, read_topic
+from ledgerflow.sources.topics import CARD_TOPIC, STATUS_TOPIC, TRANSACTION_TOPIC, distinct_records, read_topic
 
-_STATE_COLS = ["is_tombstone", "partition", "offset", "timestamp"]
 
+def offset_increments(topic: DataFrame, n: int) -> list[DataFrame]:
+    """Split a topic into ``n`` increments of offset ranges per partition.
 
-class VersionedTable:
-    """Versions of a table under ``root``: ``v=<n>`` holds version ``n`` of the
-    state, the offsets processed up to it and the records it rejected.  The three
-    are parts of one write with one commit marker (see :mod:`ledgerflow.sources.commits`),
-    so an interrupted merge leaves no trace and can be repeated with another increment."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._versions = Attempts(spark, f"{self.root}/versions")
-
-    def version(self) -> int:
-        n = 0
-        while self._versions.committed(f"v={n + 1}") is not None:
-            n += 1
-        return n
-
-    def _part(self, name: str, version: int) -> DataFrame | None:
-        if not version:
-            return None
-        stored = self.spark.read.parquet(self._versions.committed(f"v={version}"))
-        return stored.where(F.col("part") == name).select(f"{name}.*")
-
-    def state(self) -> DataFrame | None:
-        return self._part("state", self.version())
-
-    def offsets(self) -> DataFrame | None:
-        return self._part("offsets", self.version())
-
-    def rejected(self) -> DataFrame | None:
-        """Records that any version rejected."""
-        parts = [self._part("rejected", n + 1) for n in range(self.version())]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+    The ranges are plain numbers, so that each increment reads only the row groups it needs.
+    """
+    bounds = topic.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()  # one row per topic partition
+    out = []
+    for i in range(n):
+        parts = [
+            (F.col("partition") == p) & F.col("offset").between(low + (high + 1 - low) * i // n, low + (high + 1 - low) * (i + 1) // n - 1)
+            for p, low, high in bounds
+        ]
+        out.append(topic.where(reduce(or_, parts, F.lit(False))))
+    return out
 
-    def commit(self, state: DataFrame, offsets: DataFrame, rejected: DataFrame) -> int:
-        n = self.version() + 1
-        parts = {"state": state, "offsets": offsets, "rejected": rejected}
-        rows = [df.select(F.lit(name).alias("part"), F.struct("*").alias(name)) for name, df in parts.items()]
-        self._versions.write(f"v={n}", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows), ("part",))
-        return n
 
+def processed_offsets(table: VersionedTable, records: DataFrame) -> DataFrame:
+    """Offset ranges merged so far with those of ``records``."""
+    return offset_ranges(records.select(F.col("partition").cast("string").alias("source"), "offset"), table.part("offsets"))
 
-def unprocessed(records: DataFrame, offsets: DataFrame | None) -> DataFrame:
-    """Records beyond the processed offset of their partition.
 
-    The offsets table has one row per topic partition, so it is broadcast.
-    """
-    if offsets is None:
-        return records
-    o = F.broadcast(offsets.select("partition", "max_offset"))
-    return records.join(o, "partition", "left").where(
-        F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))
-    ).drop("max_offset")
-
-
-def _merged_offsets(previous: DataFrame | None, records: DataFrame, extra: list | None = None) -> DataFrame:
-    aggs = [F.max("offset").alias("max_offset")] + (extra or [])
-    cur = records.groupBy("partition").agg(*aggs)
-    if previous is None:
-        return cur
-    both = previous.unionByName(cur, allowMissingColumns=True)
-    return both.groupBy("partition").agg(*[F.max(c).alias(c) for c in cur.columns if c != "partition"])
-
-
-def offset_increments(spark: SparkSession, topic: DataFrame, n: int) -> list[DataFrame]:
-    """Split a topic into ``n`` increments of offset ranges per partition."""
-    bounds = topic.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    b = F.broadcast(bounds)
-    t = topic.join(b, "partition").withColumn(
-        "_inc",
-        F.least(F.lit(n - 1), F.floor((F.col("offset") - F.col("_lo")) * n / (F.col("_hi") - F.col("_lo") + 1))),
-    )
-    return [t.where(F.col("_inc") == i).drop("_lo", "_hi", "_inc") for i in range(n)]
+def rejected_records(table: VersionedTable) -> DataFrame:
+    """Records that no increment could use, each once."""
+    return distinct_records(table.all_parts("rejected"))
 
 
 # ---------------------------------------------------------------------------
@@ -107,23 +57,24 @@ def offset_increments(spark: SparkSession, topic: DataFrame, n: int) -> list[Dat
 
 def apply_changelog_increment(table: VersionedTable, increment: DataFrame, decoder, value_cols: list[str]) -> int:
     """Merge one increment of a changelog topic; quarantine bad records."""
-    prev_offsets = table.offsets()
-    fresh = unprocessed(increment, prev_offsets)
-    decoded = decoder(fresh)
+    decoded = decoder(increment)
     rejected = decoded.where(F.col("key").isNull() | F.col("error").isNotNull())
-    state = merge_increment(table.state(), decoded, value_cols)
-    return table.commit(state, _merged_offsets(prev_offsets, fresh), rejected.select("key", "partition", "offset", "timestamp", "error"))
+    return table.commit(
+        state=merge_increment(table.part("state"), decoded, value_cols),
+        offsets=processed_offsets(table, increment),
+        rejected=rejected.select("key", "partition", "offset", "timestamp", "error"),
+    )
 
 
 def changelog_table(table: VersionedTable, value_cols: list[str]) -> DataFrame:
-    s = table.state()
+    s = table.part("state")
     return s.where(~F.col("is_tombstone")).select("key", *value_cols, "partition", "offset", "timestamp")
 
 
 def _upsert(spark, tables_dir, topic, decoder, fields, dest, increments):
     configure(spark)
     table = VersionedTable(spark, dest or work_dir(spark, f"{topic}-table"))
-    for inc in offset_increments(spark, read_topic(spark, tables_dir, topic), increments):
+    for inc in offset_increments(read_topic(spark, tables_dir, topic), increments):
         apply_changelog_increment(table, inc, decoder, list(fields))
     return changelog_table(table, list(fields))
 
@@ -142,44 +93,60 @@ def card_details_table_upsert(spark: SparkSession, tables_dir: str, dest: str |
 # Window summary table
 
 
-def apply_status_increment(table: VersionedTable, increment: DataFrame, window_ms: int = WINDOW_MS,
-                           grace_ms: int = GRACE_MS) -> int:
+def apply_status_increment(table: VersionedTable, increment: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS) -> int:
     """Merge one increment of status records into the summary table.
 
-    The state keeps every window's entry list (windows with one entry too,
-    since they may grow) and, per partition, the processed offset and the
-    stream time, so the grace period continues across increments.
+    A window closes once every partition seen so far has passed its end and grace.  It is then written a last time, so later
+    merges carry open windows only; if records of a closed window still come, reading joins them to it.  Entries stay even if
+    they may be too late.  What decides that is kept beside them: for each partition and span of time, the first offset that reached it.
     """
-    prev_offsets = table.offsets()
-    fresh = unprocessed(increment, prev_offsets)
-    inputs = summary_inputs(status_records(fresh))
-    rejected = inputs.where(~F.coalesce("valid", F.lit(False))).select("partition", "offset").distinct()
-    inputs = inputs.withColumn(
-        "window_start_ms", F.floor(F.col("ts_ms") / window_ms).cast("bigint") * window_ms
+    inputs = summary_inputs(status_records(increment)).persist()  # parsed once for all parts
+    text = F.when(F.col("valid"), F.col("event_text"))  # an unreadable record opens a window but has no text
+    new = (
+        inputs.where(F.col("summary_key").isNotNull()).withColumn("event_text", text)
+        .groupBy("summary_key", window_start_ms("ts_ms", window_ms).alias("window_start_ms")).agg(F.collect_list(fold.entry()).alias("entries"))
     )
-    initial = None
-    if prev_offsets is not None:
-        initial = prev_offsets.select("partition", F.col("stream_time_ms").alias("ts_ms"))
-    timed = with_stream_time(inputs, initial=initial)
-    kept = timed.where(
-        (F.col("window_start_ms") + window_ms + grace_ms > F.col("stream_time_ms")) & F.col("summary_key").isNotNull()
+    old, progress = table.part("windows"), inputs.groupBy("partition").agg(F.max("ts_ms").alias("stream_time_ms"))
+    if old is not None:
+        new = new.unionByName(old.where(~F.col("closed")).drop("closed"))
+        progress = progress.unionByName(table.part("progress")).groupBy("partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
+    slowest = progress.agg(F.min("stream_time_ms")).first()[0] or 0
+    merged = new.groupBy("summary_key", "window_start_ms").agg(F.array_distinct(F.flatten(F.collect_list("entries"))).alias("entries"))
+    reached = F.floor((F.col("ts_ms") - grace_ms) / window_ms).cast("bigint")
+    version = table.commit(
+        windows=merged.withColumn("closed", F.col("window_start_ms") + window_ms + grace_ms <= slowest),
+        progress=progress,
+        offsets=processed_offsets(table, inputs),
+        reached=inputs.groupBy("partition", reached.alias("span")).agg(F.min("offset").alias("offset")),
+        rejected=distinct_records(inputs.where(~F.coalesce("valid", F.lit(False))).select("partition", "offset")),
     )
-    new = kept.groupBy("summary_key", "window_start_ms").agg(
-        F.collect_list(F.when(F.col("valid"), fold.entry())).alias("entries")
+    inputs.unpersist()
+    return version
+
+
+def _closing_offsets(windows: DataFrame, reached: DataFrame, window_ms: int) -> DataFrame:
+    """Per window, each partition's first offset that comes too late for it: ``window_start_ms, closing``."""
+    later = Window.partitionBy("partition").orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, 0)
+    first = reached.groupBy("partition", "span").agg(F.min("offset").alias("offset"))
+    # Times run backwards here: the next span at or after a window's end is the last one before it.
+    steps = first.select(F.col("partition").alias("key"), (-F.col("span")).alias("ts_ms"), F.min("offset").over(later).alias("offset"))
+    of_entries = F.array_distinct(F.transform("entries", lambda e: e["partition"]))
+    ends = windows.select("window_start_ms", F.explode(of_entries).alias("key")).distinct().select(
+        "key", (-F.col("window_start_ms") / window_ms - 1).cast("bigint").alias("ts_ms"), "window_start_ms"
     )
-    old = table.state()
-    if old is not None:
-        new = old.unionByName(new).groupBy("summary_key", "window_start_ms").agg(
-            F.flatten(F.collect_list("entries")).alias("entries")
-        )
-    state = new.select("summary_key", "window_start_ms", F.array_sort(F.array_distinct("entries")).alias("entries"))
-    offs = _merged_offsets(prev_offsets, fresh.withColumn("_ts", F.unix_millis("timestamp")),
-                           [F.max("_ts").alias("stream_time_ms")])
-    return table.commit(state, offs, rejected)
+    found = version_in_force(ends, steps, ["offset"], bucket_ms=1024).where("version IS NOT NULL")
+    pairs = F.collect_list(F.struct("key", "version.offset"))
+    return found.groupBy("window_start_ms").agg(F.map_from_entries(pairs).alias("closing"))
 
 
 def summary_table(table: VersionedTable, window_ms: int = WINDOW_MS) -> DataFrame:
-    s = table.state()
+    """The current summary of every window, windows with exactly one event left out."""
+    parts = table.all_parts("windows").where("closed").unionByName(table.part("windows").where("NOT closed"))
+    merged = parts.groupBy("summary_key", "window_start_ms").agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    timed = merged.join(_closing_offsets(parts, table.all_parts("reached"), window_ms), "window_start_ms", "left")
+    in_time = lambda e: F.coalesce(e["offset"] < F.try_element_at("closing", e["partition"]), F.lit(True))
+    kept = timed.withColumn("entries", F.array_sort(F.array_distinct(F.filter("entries", in_time)))).where(F.size("entries") > 0)
+    s = kept.withColumn("entries", F.filter("entries", lambda e: e["text"].isNotNull()))
     bounds = fold.first_last(F.col("entries"))
     out = s.select(
         F.col("summary_key").alias("payment_id"),
@@ -196,6 +163,6 @@ def status_summary_upsert(spark: SparkSession, tables_dir: str, dest: str | None
     """Keep the window summary table current by merging status increments."""
     configure(spark)
     table = VersionedTable(spark, dest or work_dir(spark, "status-summary-table"))
-    for inc in offset_increments(spark, read_topic(spark, tables_dir, STATUS_TOPIC), increments):
+    for inc in offset_increments(read_topic(spark, tables_dir, STATUS_TOPIC), increments):
         apply_status_increment(table, inc)
     return summary_table(table)

@@ -10,8 +10,10 @@ attempt per name, writers skip names that already have one.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Attempts:
@@ -53,3 +55,43 @@ class Attempts:
         if not paths:
             return None
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")
+
+
+class VersionedTable:
+    """Versions of a set of named tables under ``root``: ``v=<n>`` holds the parts that version ``n`` wrote.
+
+    The parts of a version are one write with one commit marker, so an interrupted version leaves no trace and
+    can be repeated with another input.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._versions = Attempts(spark, f"{self.root}/versions")
+
+    def version(self) -> int:
+        """The newest committed version; 0 if there is none."""
+        for n in sorted((int(name.removeprefix("v=")) for name in self._versions.names()), reverse=True):
+            if self._versions.committed(f"v={n}") is not None:
+                return n
+        return 0
+
+    def part(self, name: str) -> DataFrame | None:
+        """A part as the newest version wrote it; None before the first version."""
+        n = self.version()
+        if not n:
+            return None
+        stored = self.spark.read.parquet(self._versions.committed(f"v={n}"))
+        return stored.where(F.col("part") == name).select(f"{name}.*")
+
+    def all_parts(self, name: str) -> DataFrame | None:
+        """A part's rows of all versions together."""
+        stored = self._versions.read_all()
+        return None if stored is None else stored.where(F.col("part") == name).select(f"{name}.*")
+
+    def commit(self, **parts: DataFrame) -> int:
+        n = self.version() + 1
+        written = self.spark.range(1).select(F.lit("version").alias("part"), F.struct("id").alias("version"))  # never without a row
+        rows = [df.select(F.lit(name).alias("part"), F.struct("*").alias(name)) for name, df in parts.items()]
+        self._versions.write(f"v={n}", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows, written), ("part",))
+        return n

@@ -4,39 +4,28 @@ Each job reads landed topic files as a stream in the envelope schema, keeps
 its progress in a durable checkpoint and can be stopped and restarted.  A
 broker source works the same way through :func:`ledgerflow.sources.topics.read_broker`.
 
-* extract: stateless; each micro-batch writes extracted rows and quarantined
-  records into write-once folders named by batch id, so a replayed batch
-  finds its output committed and nothing is written twice;
+* extract: each micro-batch writes extracted rows, quarantined records and the
+  offsets processed so far in one commit, so nothing is written twice;
 * status summary: each micro-batch is merged into a versioned table of 5-minute
-  windows, with the grace period measured per topic partition;
-* windowed reconcile: stream-stream full outer join within +/- 2 minutes, append
-  mode; a watermark that trails by the files' disorder only clears state;
-* table reconcile: keyed state per payment with ``applyInPandasWithState``,
-  re-emitting the joined row on every change and reporting an unmatched key
-  once when its event-time timeout fires.
+  windows, with the grace period measured per topic partition.
+
+The joins of transactions and card details are in :mod:`ledgerflow.streaming.reconcile`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerflow.operators import joins
+from ledgerflow.operators.offset_ranges import offset_ranges, outside_ranges
 from ledgerflow.plans import documents, tables
-from ledgerflow.sources.commits import Attempts
-from ledgerflow.sources.records import (
-    CARD_FIELDS,
-    TRANSACTION_FIELDS,
-    decode_card_details,
-    decode_transactions,
-    document_records,
-)
+from ledgerflow.sources.commits import VersionedTable
+from ledgerflow.sources.records import document_records
 from ledgerflow.sources.topics import ENVELOPE_DDL, as_envelope, topic_path
 
-#: How far apart in record time the files of a topic may arrive.  A topic landed one partition
-#: after the other needs its whole time span; one landed as it grows needs little.
-DISORDER = "8 days"
+#: Landed files that one micro-batch takes at most.
+FILES = 100
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -46,7 +35,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int = FILES) -> DataFrame:
     """Stream a landed topic: its folder of files, or a single landed file."""
     path = topic_path(tables_dir, topic)
     reader = spark.readStream.schema(ENVELOPE_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,6 +44,10 @@ def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str, max_file
     return as_envelope(reader.option("pathGlobFilter", f"{topic}.parquet").parquet(tables_dir.rstrip("/")))
 
 
+def triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available now, then stop the query.
 
@@ -74,38 +67,38 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def start_customer_extract(
-    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True, files: int = 1
+    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True, files: int = FILES
 ) -> StreamingQuery:
-    """Start the extract stream, with ``files`` topic files per micro-batch.
+    """Start the extract stream, with at most ``files`` topic files per micro-batch.
 
-    A copy of a record (same partition and offset) is dropped however late it
-    comes: each batch leaves out what earlier batches committed.
+    A copy of a record (same partition and offset) is dropped however late it comes: the offset ranges of all earlier
+    batches are kept, so a batch never reads their output.
     """
     recs = document_records(read_topic_stream(spark, tables_dir, "doc_msgs", files))
     recs = recs.select("key", "partition", "offset", "timestamp", *documents.DOCUMENT_FIELDS, "problem")
-    extract_out, quarantine_out = Attempts(spark, f"{dest}/extract"), Attempts(spark, f"{dest}/quarantine")
+    table = extract_table(spark, dest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch_id={batch_id}"
-        batch = batch.dropDuplicates(["partition", "offset"]).persist()
-        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-        fresh = batch
-        for done in (extract_out.read_all(without=name), quarantine_out.read_all(without=name)):
-            if done is not None and low is not None:
-                # the range lets the scan skip files and row groups of other offsets
-                near = done.where(F.col("offset").between(low, high)).select("partition", "offset")
-                fresh = fresh.join(near, ["partition", "offset"], "left_anti")
-        extract_out.write(name, documents.extract_records(fresh))
-        quarantine_out.write(name, documents.quarantine_records(fresh))
+        source = F.col("partition").cast("string").alias("source")
+        batch = batch.dropDuplicates(["partition", "offset"]).select("*", source).persist()
+        seen = table.part("offsets")
+        fresh = outside_ranges(batch, seen).drop("source")
+        table.commit(
+            extract=documents.extract_records(fresh), quarantine=documents.quarantine_records(fresh), offsets=offset_ranges(batch, seen)
+        )
         batch.unpersist()
 
     w = recs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return triggered(w, available_now).start()
+
+
+def extract_table(spark: SparkSession, dest: str) -> VersionedTable:
+    """Output of the extract stream: parts ``extract`` and ``quarantine``."""
+    return VersionedTable(spark, f"{dest}/extract")
 
 
 def read_extract_output(spark: SparkSession, dest: str) -> DataFrame:
-    return Attempts(spark, f"{dest}/extract").read_all().select(*documents.EXTRACT_COLUMNS)
+    return extract_table(spark, dest).all_parts("extract").select(*documents.EXTRACT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -113,234 +106,26 @@ def read_extract_output(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def start_status_summary(
-    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, available_now: bool = True, files: int = FILES
 ) -> StreamingQuery:
     """Start the summary stream: each micro-batch is merged into the window summary table.
 
-    The table carries each topic partition's stream time from batch to batch, so
-    the grace period drops the same records as in batch, whichever partition is read
-    first.  Files of one partition must come in offset order.
+    The grace period drops the same records as in batch, in whatever order files and partitions are read, and a batch
+    rewrites open windows only (see :func:`ledgerflow.plans.tables.apply_status_increment`).
     """
     table = summary_stream_table(spark, dest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         tables.apply_status_increment(table, batch)
-        batch.unpersist()
 
-    w = read_topic_stream(spark, tables_dir, "status_msgs").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    w = read_topic_stream(spark, tables_dir, "status_msgs", files).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return triggered(w, available_now).start()
 
 
-def summary_stream_table(spark: SparkSession, dest: str) -> tables.VersionedTable:
-    return tables.VersionedTable(spark, f"{dest}/summary")
+def summary_stream_table(spark: SparkSession, dest: str) -> VersionedTable:
+    return VersionedTable(spark, f"{dest}/summary")
 
 
 def read_status_summary(spark: SparkSession, dest: str) -> DataFrame:
     """Latest state of every window, single-event windows left out."""
     return tables.summary_table(summary_stream_table(spark, dest))
-
-
-# ---------------------------------------------------------------------------
-# Windowed reconcile
-
-
-def _stream_events(df: DataFrame, cols: list[str], prefix: str, disorder: str) -> DataFrame:
-    e = df.where(F.col("key").isNotNull() & ~F.col("is_tombstone") & F.col("error").isNull())
-    e = e.withWatermark("timestamp", disorder).dropDuplicatesWithinWatermark(["partition", "offset"])
-    return e.select(
-        F.col("key").alias(f"{prefix}key"),
-        F.col("timestamp").alias(f"{prefix}ts"),
-        F.struct("partition", "offset", "timestamp", *cols).alias(prefix.rstrip("_")),
-    )
-
-
-def start_windowed_reconcile(
-    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, stamp_ms: int | None = None,
-    disorder: str = DISORDER, available_now: bool = True,
-) -> StreamingQuery:
-    """Start the windowed reconcile stream: matches as soon as both sides are
-    seen, unmatched events once the watermark (largest record time minus
-    ``disorder``) passes their interval."""
-    p = _stream_events(decode_transactions(read_topic_stream(spark, tables_dir, "txn_msgs")), list(TRANSACTION_FIELDS), "p_", disorder)
-    c = _stream_events(decode_card_details(read_topic_stream(spark, tables_dir, "card_msgs")), list(CARD_FIELDS), "c_", disorder)
-    cond = (F.col("p_key") == F.col("c_key")) & F.col("c_ts").between(
-        F.col("p_ts") - F.expr("INTERVAL 2 MINUTES"), F.col("p_ts") + F.expr("INTERVAL 2 MINUTES")
-    )
-    j = p.join(c, cond, "full_outer")
-    out = j.select(
-        F.coalesce("p_key", "c_key").alias("key"),
-        joins.route(F.col("p").isNotNull(), F.col("c").isNotNull()).alias("route"),
-        F.col("p.partition").alias("parent_partition"),
-        F.col("p.offset").alias("parent_offset"),
-        F.col("c.partition").alias("child_partition"),
-        F.col("c.offset").alias("child_offset"),
-        *joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms),
-    )
-    w = (
-        out.writeStream.format("parquet")
-        .option("path", f"{dest}/routes")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("route")
-        .outputMode("append")
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
-
-
-# ---------------------------------------------------------------------------
-# Table reconcile with keyed state
-
-_SIDE_COLUMNS = "key string, side string, partition int, offset bigint, ts_ms bigint, is_tombstone boolean, " \
-    "paymentID string, paymenttimeinMS bigint, fromID string, toID string, cardID string"
-
-TABLE_STATE_SCHEMA = (
-    "p_seen boolean, p_live boolean, p_paymentID string, p_time bigint, p_fromID string, p_toID string, "
-    "p_max_ts bigint, c_seen boolean, c_live boolean, c_paymentID string, c_cardID string, c_max_ts bigint, "
-    "last_change bigint, reported boolean, p_partition int, p_offset bigint, c_partition int, c_offset bigint"
-)
-
-TABLE_OUTPUT_SCHEMA = (
-    "key string, event string, side string, partition int, offset bigint, route string, "
-    "paymentID string, cardID string, paymenttimeinMS bigint, fromID string, toID string, "
-    "creationTime bigint, parentPresent boolean, childPresent boolean, last_change bigint"
-)
-
-
-def _side_rows(df: DataFrame, side: str) -> DataFrame:
-    d = df.where(F.col("key").isNotNull() & F.col("error").isNull())
-    cols = {c: F.lit(None).cast(t) for c, t in (("paymentID", "string"), ("paymenttimeinMS", "bigint"),
-                                                 ("fromID", "string"), ("toID", "string"), ("cardID", "string"))}
-    for c in d.columns:
-        if c in cols:
-            cols[c] = F.col(c)
-    return d.select(
-        "key", F.lit(side).alias("side"), "partition", "offset", "timestamp",
-        F.unix_millis("timestamp").alias("ts_ms"), "is_tombstone", *[v.alias(k) for k, v in cols.items()],
-    )
-
-
-def table_reconcile_state_fn(timeout_ms: int):
-    """The per-key state function: apply records in order, emit the merged row
-    after each, report an unmatched key once when its timeout fires."""
-    import time
-
-    import pandas as pd
-
-    def merged(key, st, event, side, partition, offset):
-        pl, cl = bool(st["p_live"]), bool(st["c_live"])
-        if pl and cl:
-            route = "matched"
-        elif cl:
-            route = "orphan"
-        elif pl:
-            route = "childless"
-        else:
-            route = "tombstone"
-        return {
-            "key": key, "event": event, "side": side, "partition": partition, "offset": offset, "route": route,
-            "paymentID": st["p_paymentID"] if pl else (st["c_paymentID"] if cl else None),
-            "cardID": st["c_cardID"] if cl else None,
-            "paymenttimeinMS": (st["p_time"] if pl else 0) if (pl or cl) else None,
-            "fromID": st["p_fromID"] if pl else None,
-            "toID": st["p_toID"] if pl else (st["c_paymentID"] if cl else None),
-            "creationTime": int(time.time() * 1000), "parentPresent": pl, "childPresent": cl,
-            "last_change": st["last_change"],
-        }
-
-    empty = {"p_seen": False, "p_live": False, "p_paymentID": None, "p_time": None, "p_fromID": None, "p_toID": None,
-             "p_max_ts": None, "c_seen": False, "c_live": False, "c_paymentID": None, "c_cardID": None,
-             "c_max_ts": None, "last_change": None, "reported": False,
-             "p_partition": None, "p_offset": None, "c_partition": None, "c_offset": None}
-    state_cols = list(empty)
-
-    def fn(key, pdfs, state):
-        k = key[0]
-        if state.hasTimedOut:
-            st = dict(zip(state_cols, state.get))
-            out = []
-            if not st["reported"] and (bool(st["p_live"]) != bool(st["c_live"])):
-                out.append(merged(k, st, "timeout", None, None, None))
-                st["reported"] = True
-                state.update(tuple(st[c] for c in state_cols))
-            if out:
-                yield pd.DataFrame(out)
-            return
-        st = dict(zip(state_cols, state.get)) if state.exists else dict(empty)
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        rows = rows.drop_duplicates(["side", "partition", "offset"]).sort_values(["side", "partition", "offset"])
-        # order key: running max record time per side (kept in state across batches)
-        order_ts = []
-        for side, grp in rows.groupby("side", sort=False):
-            prev = st["p_max_ts"] if side == "parent" else st["c_max_ts"]
-            run = grp["ts_ms"].cummax()
-            if prev is not None and not pd.isna(prev):
-                run = run.clip(lower=prev)
-            order_ts.append(run)
-        rows["_ots"] = pd.concat(order_ts)
-        rows["_side_rank"] = (rows["side"] != "parent").astype(int)
-        rows = rows.sort_values(["_ots", "_side_rank", "partition", "offset"])
-        out = []
-        for r in rows.itertuples(index=False):
-            s = "p" if r.side == "parent" else "c"
-            last = (st[f"{s}_partition"], st[f"{s}_offset"])
-            if None not in last and (r.partition, r.offset) <= last:
-                continue  # a copy, or a version that a newer one has replaced
-            st[f"{s}_partition"], st[f"{s}_offset"] = int(r.partition), int(r.offset)
-            if r.side == "parent":
-                st["p_seen"], st["p_live"] = True, not r.is_tombstone
-                st["p_paymentID"], st["p_time"] = r.paymentID, r.paymenttimeinMS
-                st["p_fromID"], st["p_toID"] = r.fromID, r.toID
-                st["p_max_ts"] = max(x for x in (st["p_max_ts"], r.ts_ms) if x is not None and not pd.isna(x))
-            else:
-                st["c_seen"], st["c_live"] = True, not r.is_tombstone
-                st["c_paymentID"], st["c_cardID"] = r.paymentID, r.cardID
-                st["c_max_ts"] = max(x for x in (st["c_max_ts"], r.ts_ms) if x is not None and not pd.isna(x))
-            st["last_change"] = max(x for x in (st["last_change"], r.ts_ms) if x is not None and not pd.isna(x))
-            st["reported"] = False
-            out.append(merged(k, st, "change", r.side, int(r.partition), int(r.offset)))
-        if out:
-            # Deleted keys keep their offsets too, so that a late copy cannot bring them back.
-            state.update(tuple(None if (isinstance(st[c], float) and pd.isna(st[c])) else st[c] for c in state_cols))
-            if st["p_live"] != st["c_live"]:
-                due = int(st["last_change"]) + timeout_ms
-                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-            yield pd.DataFrame(out)
-
-    return fn
-
-
-def start_table_reconcile(
-    spark: SparkSession, tables_dir: str, dest: str, checkpoint: str, timeout_ms: int = 120_000,
-    lateness: str = DISORDER, available_now: bool = True,
-) -> StreamingQuery:
-    """Start the table reconcile stream.
-
-    Unmatched keys time out in event time: the report fires once the
-    watermark (largest record time minus ``lateness``) passes the key's last
-    change plus ``timeout_ms``, which makes replays repeatable.  Records
-    older than the watermark are dropped, so ``lateness`` must cover the
-    topics' late arrivals.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    p = _side_rows(decode_transactions(read_topic_stream(spark, tables_dir, "txn_msgs")), "parent")
-    c = _side_rows(decode_card_details(read_topic_stream(spark, tables_dir, "card_msgs")), "child")
-    u = p.unionByName(c).withWatermark("timestamp", lateness)
-    out = u.groupBy("key").applyInPandasWithState(
-        table_reconcile_state_fn(timeout_ms),
-        TABLE_OUTPUT_SCHEMA,
-        TABLE_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-    changes = Attempts(spark, f"{dest}/changes")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes.write(f"batch_id={batch_id}", batch)
-
-    w = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()

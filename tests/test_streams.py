@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from conftest import data_dir
 from ledgerflow.plans import documents, reconcile, status, tables
-from ledgerflow.sources.commits import Attempts
 from ledgerflow.streaming import jobs
+from ledgerflow.streaming import reconcile as stream
 
 TOPICS = {"extract": ["doc_msgs"], "summary": ["status_msgs"], "join": ["txn_msgs", "card_msgs"]}
 
@@ -31,16 +31,16 @@ def _run(spark, job, start, **more):
     parts = sorted(r[0] for r in spark.read.parquet(f"{data_dir('sf0.001')}/{topics[0]}.parquet").select("partition").distinct().collect())
     for again in (parts[:2], [*parts[2:], parts[0]]):
         _land(spark, folder, topics, again)
-        jobs.run_to_end(start(spark, folder, dest, f"{dest}/checkpoint", **more))
+        jobs.run_to_end(start(spark, folder, dest, f"{dest}/checkpoint", files=3, **more))
     return dest
 
 
 def test_extract_equals_the_batch_form(spark):
     dest = _run(spark, "extract", jobs.start_customer_extract)
     want = documents.customer_extract(spark, data_dir("sf0.001"))
-    cols = [c for c in want.columns]
-    assert spark_rows(jobs.read_extract_output(spark, dest).select(*cols)) == spark_rows(want)
-    assert Attempts(spark, f"{dest}/quarantine").read_all().count() > 0
+    assert spark_rows(jobs.read_extract_output(spark, dest).select(*want.columns)) == spark_rows(want)
+    bad = documents.malformed_payment_docs(spark, data_dir("sf0.001"))
+    assert spark_rows(jobs.extract_table(spark, dest).all_parts("quarantine").select(*bad.columns)) == spark_rows(bad)
 
 
 def test_summary_equals_the_batch_form(spark):
@@ -49,28 +49,56 @@ def test_summary_equals_the_batch_form(spark):
     assert spark_rows(jobs.read_status_summary(spark, dest).select(*want.columns)) == spark_rows(want)
 
 
-def test_windowed_matches_equal_the_batch_form(spark):
-    dest = _run(spark, "join", jobs.start_windowed_reconcile, stamp_ms=0)
-    want = reconcile.windowed_reconcile_frame(spark, data_dir("sf0.001"), stamp_ms=0).where("route = 'matched'")
-    assert spark_rows(spark.read.parquet(f"{dest}/routes").where("route = 'matched'").select(*want.columns)) == spark_rows(want)
+def _rejected(spark):
+    """Join records without a key or with an error, from the batch decoders."""
+    sides = (("parent", reconcile.decode_transactions_topic), ("child", reconcile.decode_card_details_topic))
+    return sorted(
+        (side, r["partition"], r["offset"])
+        for side, decoded in sides for r in decoded(spark, data_dir("sf0.001")).where("key IS NULL OR error IS NOT NULL").collect()
+    )
 
 
-def test_last_table_row_per_key_equals_the_batch_join(spark):
-    dest = _run(spark, "join", jobs.start_table_reconcile)
-    changes = Attempts(spark, f"{dest}/changes").read_all().where("event = 'change'").toPandas()
+def test_windowed_routes_equal_the_batch_form(spark):
+    dest = _run(spark, "join", stream.start_windowed_reconcile, partitions=8, stamp_ms=0)
+    early = stream.read_windowed_reconcile(spark, dest)
+    assert early.where("route <> 'matched'").count() > 200  # most are reported before the end
+    stream.finish_windowed_reconcile(spark, dest, stamp_ms=0)
+    want = reconcile.windowed_reconcile_frame(spark, data_dir("sf0.001"), stamp_ms=0)
+    got = stream.read_windowed_reconcile(spark, dest)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    assert all(json.loads(r["value"])["paymentID"] == r["paymentID"] for r in got.collect())
+    bad = stream.windowed_table(spark, dest).all_parts("rejected").collect()
+    assert sorted((r["side"], r["partition"], r["offset"]) for r in bad) == _rejected(spark)
+
+
+def test_unseen_partition_holds_reports_back(spark):
+    dest = _run(spark, "join", stream.start_windowed_reconcile, partitions=9, stamp_ms=0)
+    assert stream.read_windowed_reconcile(spark, dest).where("route <> 'matched'").isEmpty()
+
+
+def test_table_changes_and_reports(spark):
+    dest = _run(spark, "join", stream.start_table_reconcile, partitions=8, stamp_ms=0)
+    stream.finish_table_reconcile(spark, dest)
+    rows = stream.read_table_reconcile(spark, dest).toPandas()
+    changes, reports = rows[rows["event"] == "change"], rows[rows["event"] == "timeout"]
     assert not changes.duplicated(["key", "side", "partition", "offset"]).any()
-    final = {}
-    for r in changes.sort_values(["batch_id"], kind="stable").itertuples():
-        final[r.key] = (r.parentPresent, r.childPresent)
-    live = {k: v for k, v in final.items() if any(v)}
-    want = reconcile.current_payment_join(spark, data_dir("sf0.001")).collect()
-    assert live == {r["key"]: (r["parentPresent"], r["childPresent"]) for r in want}
+    last = changes.sort_values("change").drop_duplicates("key", keep="last")
+    want = {r["key"]: r for r in reconcile.current_payment_join_frame(reconcile.decoded_sides(spark, data_dir("sf0.001")), 0).collect()}
+    fields = ["paymentID", "cardID", "paymenttimeinMS", "fromID", "toID", "parentPresent", "childPresent"]
+    live = last[last["route"] != "tombstone"]
+    clean = lambda v: None if v != v else v
+    assert {r["key"]: [clean(r[f]) for f in fields] for r in live.to_dict("records")} == {k: [r[f] for f in fields] for k, r in want.items()}
+    end = max(r["timestamp"] for t in TOPICS["join"] for r in spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").collect())
+    alone = {k for k, r in want.items() if r["parentPresent"] != r["childPresent"] and (end - r["last_change"]).total_seconds() > 120}
+    assert sorted(reports["key"]) == sorted(alone) and len(alone) > 50
+    bad = stream.reconcile_table(spark, dest).all_parts("rejected").collect()
+    assert sorted((r["side"], r["partition"], r["offset"]) for r in bad) == _rejected(spark)
 
 
 def test_interrupted_merge_leaves_no_trace(spark):
     topic = tables.read_topic(spark, data_dir("sf0.001"), "txn_msgs")
     table = tables.VersionedTable(spark, tempfile.mkdtemp())
-    halves, thirds = tables.offset_increments(spark, topic, 2), tables.offset_increments(spark, topic, 3)
+    halves, thirds = tables.offset_increments(topic, 2), tables.offset_increments(topic, 3)
     fields = list(tables.TRANSACTION_FIELDS)
 
     def broken(records):
@@ -79,14 +107,14 @@ def test_interrupted_merge_leaves_no_trace(spark):
 
     with pytest.raises(Exception, match="stopped"):
         tables.apply_changelog_increment(table, halves[0], broken, fields)
-    assert table.version() == 0 and table.state() is None
+    assert table.version() == 0 and table.part("state") is None
     for increment in thirds:
         tables.apply_changelog_increment(table, increment, tables.decode_transactions, fields)
     got = tables.changelog_table(table, fields)
     want = reconcile.latest_transactions(spark, data_dir("sf0.001"))
     common = [c for c in want.columns if c in got.columns]
     assert spark_rows(got.select(*common)) == spark_rows(want.select(*common))
-    assert table.rejected().count() > 0
+    assert tables.rejected_records(table).count() > 0
 
 
 def test_sink_records_hold_the_windowed_rows(spark):
