@@ -7,7 +7,7 @@ preserved by ``collect_list``.  Entries therefore carry their order key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,24 @@ def first_last(entries: Column) -> Column:
     return F.aggregate(entries, init, step)
 
 
+def running_first_last(df: DataFrame, group_cols: list[str], order: list[str], t: str) -> DataFrame:
+    """Add ``first``, ``last`` and ``n``: the fold of :func:`first_last` after each row, without lists.
+
+    Rows whose ``t`` is null add nothing.  An update time of 0 starts the fold anew until a negative time has come; from then on ``first`` is
+    negative and stays the minimum.  So both bounds are running extremes since the last such start.
+    """
+    now = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    resets = (F.col(t) == 0) & (F.coalesce(F.min(t).over(now), F.lit(0)) >= 0)
+    d = df.withColumn("_resets", F.coalesce(resets, F.lit(False)))
+    d = d.select("*", F.count(F.when(F.col("_resets"), 1)).over(now).alias("_part"), F.count(t).over(now).alias("n"))
+    since = Window.partitionBy(*group_cols, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    used = F.when(~F.col("_resets"), F.col(t))
+    unset = F.lit(0).cast("bigint")
+    return d.select(
+        *df.columns, F.coalesce(F.min(used).over(since), unset).alias("first"), F.greatest(F.max(used).over(since), unset).alias("last"), "n"
+    )
+
+
 def texts(entries: Column) -> Column:
     return F.transform(entries, lambda e: e["text"])
 

@@ -6,7 +6,7 @@ compared.  A *parent* is a transaction and a *child* its card details.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARENT_FIELDS = ["paymentID", "paymenttimeinMS", "fromID", "toID"]
@@ -80,13 +80,7 @@ def table_outer_join(parents: DataFrame, children: DataFrame, key: str = "key")
 
 
 def interval_outer_join(
-    parents: DataFrame,
-    children: DataFrame,
-    within_ms: int,
-    bucket_ms: int,
-    key: str = "key",
-    ts: str = "ts_ms",
-    ids: tuple[str, str] = ("partition", "offset"),
+    parents: DataFrame, children: DataFrame, within_ms: int, bucket_ms: int, key: str = "key", ts: str = "ts_ms"
 ) -> DataFrame:
     """Full outer join of two event sets on key and ``|t_child - t_parent| <= within_ms``.
 
@@ -94,50 +88,24 @@ def interval_outer_join(
     NULL when absent): one row per matching pair, per parent without a match
     and per child without a match.
 
-    The equi-key is ``(key, time bucket)`` so that a hot key is spread over
-    its buckets instead of landing in one task and pairing all its events.
-    Each child sits in the bucket of its time; each parent is copied into
-    every bucket its interval touches (one copy mostly, two near bucket
-    edges), so every pair is found exactly once and a child without a parent
-    comes out of the outer join directly.  A parent is unmatched when all its
-    copies are; only unmatched copies of parents with several copies need a
-    small aggregation to decide that.
+    Both sides pass once through one window in time order.  A parent gathers the children around it, and a child without a
+    parent around it stands alone, so pairs and unmatched events come out together.  Time is cut into buckets, so that a hot key
+    is spread over them; events near an edge are also seen, but not reported, by the next bucket.
     """
     if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
-    w, b = F.lit(within_ms), F.lit(bucket_ms)
-    lo = F.floor((F.col(ts) - w) / b).cast("bigint")
-    hi = F.floor((F.col(ts) + w) / b).cast("bigint")
-    P = parents.select(
-        F.col(key).alias("_pk"),
-        F.col(ts).alias("_pt"),
-        F.struct(*parents.columns).alias("p"),
-        F.explode(F.sequence(lo, hi)).alias("_pb"),
-        (hi - lo + 1).alias("_copies"),
-    )
-    C = children.select(
-        F.col(key).alias("_ck"),
-        F.col(ts).alias("_ct"),
-        F.struct(*children.columns).alias("c"),
-        F.floor(F.col(ts) / b).cast("bigint").alias("_cb"),
-    )
-    cond = (P["_pk"] == C["_ck"]) & (P["_pb"] == C["_cb"]) & (F.abs(C["_ct"] - P["_pt"]) <= w)
-    j = P.join(C, cond, "full_outer").select(
-        F.coalesce("_pk", "_ck").alias(key), "p", "c", "_copies"
-    )
-    pairs = j.where(F.col("c").isNotNull()).select(key, "p", "c")
-    lonely = j.where(F.col("c").isNull())
-    single = lonely.where(F.col("_copies") == 1).select(key, "p")
-    multi = (
-        lonely.where(F.col("_copies") > 1)
-        .groupBy(key, F.col(f"p.{ids[0]}").alias("_i0"), F.col(f"p.{ids[1]}").alias("_i1"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.max("_copies").alias("_copies"), F.any_value("p").alias("p"))
-        .where(F.col("_n") == F.col("_copies"))
-        .select(key, "p")
-    )
-    return pairs.unionByName(_with_null_c(single, pairs)).unionByName(_with_null_c(multi, pairs))
-
-
-def _with_null_c(df: DataFrame, like: DataFrame) -> DataFrame:
-    c_type = like.schema["c"].dataType
-    return df.select(df.columns[0], "p", F.lit(None).cast(c_type).alias("c"))
+    bucket = lambda t: F.floor(t / F.lit(bucket_ms)).cast("bigint")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        t = F.col(ts)
+        seen_in = F.sequence(bucket(t - within_ms), bucket(t + within_ms))
+        return df.select(key, t.alias("_t"), F.struct(*df.columns).alias(name), F.explode(seen_in).alias("_bucket"))
+
+    both = side(parents, "p").unionByName(side(children, "c"), allowMissingColumns=True)
+    near = Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(-within_ms, within_ms)
+    is_parent = F.col("p").isNotNull()
+    found = both.select(
+        key, "p", "c", (F.col("_bucket") == bucket(F.col("_t"))).alias("_own"),
+        F.collect_list("c").over(near).alias("_children"), F.count("p").over(near).alias("_parents"),
+    ).where(F.col("_own") & (is_parent | (F.col("_parents") == 0)))
+    return found.select(key, "p", F.explode_outer(F.when(is_parent, F.col("_children")).otherwise(F.array("c"))).alias("c"))

@@ -246,6 +246,20 @@ def payment_status_updates(
     return out.where(F.size("events") != 1)
 
 
+def payment_window_progress(
+    spark: SparkSession, tables_dir: str, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
+) -> DataFrame:
+    """The summary's update stream in a form that does not grow with the histories: first and last update time and the number of
+    events of a payment's window after each kept record."""
+    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms)
+    t = kept.select("partition", "offset", "summary_key", "window_start_ms", F.when(F.col("valid"), F.col("update_time")).alias("t"))
+    running = fold.running_first_last(t, ["summary_key", "window_start_ms"], ["partition", "offset"], "t")
+    return running.where("n <> 1").select(
+        "partition", "offset", F.col("summary_key").alias("payment_id"), from_epoch_ms("window_start_ms").alias("window_start"),
+        F.col("first").alias("first_event"), F.col("last").alias("last_event"), F.col("n").alias("n_events"),
+    )
+
+
 def summary_sink_frame(summary: DataFrame) -> DataFrame:
     """Sink records of summaries: binary window key and JSON value."""
     start_ms = F.unix_millis("window_start")

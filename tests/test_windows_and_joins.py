@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import write_topics
+from conftest import data_dir
+from helpers import spark_rows, write_topics
 from ledgerflow.operators import fold, joins
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans import reconcile, status, tables
@@ -160,6 +161,22 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_running_fold_equals_the_lists(spark):
+    updates = status.payment_status_updates(spark, data_dir("sf0.001"))
+    want = updates.withColumn("n_events", F.size("events").cast("bigint")).drop("events", "window_end")
+    assert spark_rows(status.payment_window_progress(spark, data_dir("sf0.001")).select(*want.columns)) == spark_rows(want)
+    rnd = random.Random(6)
+    lists = [[rnd.choice([0, 0, 5, 7, 9, -2, -4]) for _ in range(rnd.randrange(1, 9))] for _ in range(200)]
+    rows = spark.createDataFrame([(g, i, t) for g, x in enumerate(lists) for i, t in enumerate(x)], "g int, i int, t bigint")
+    got = {(r["g"], r["i"]): (r["first"], r["last"], r["n"]) for r in fold.running_first_last(rows, ["g"], ["i"], "t").collect()}
+    for g, times in enumerate(lists):
+        first = last = 0
+        for i, t in enumerate(times):
+            first = t if first == 0 or first > t else first
+            last = t if first == 0 or last < t else last
+            assert got[g, i] == (first, last, i + 1)
+
+
 def test_upserts_are_idempotent_and_match_latest(spark):
     # Made-up changelog with copies, deletes and a re-insert.
     t = [("K1", _txn("K1"), 0, 0, 1), ("K1", _txn("K1", 2), 0, 1, 2), ("K2", _txn("K2"), 0, 2, 3),
@@ -171,7 +188,7 @@ def test_upserts_are_idempotent_and_match_latest(spark):
     from ledgerflow.sources.records import decode_transactions
 
     table = tables.VersionedTable(spark, tempfile.mkdtemp())
-    incs = tables.offset_increments(spark, read_topic(spark, d, "txn_msgs"), 3)
+    incs = tables.offset_increments(read_topic(spark, d, "txn_msgs"), 3)
     for inc in incs + [incs[0], incs[2]]:
         tables.apply_changelog_increment(table, inc, decode_transactions, list(reconcile.PARENT_COLS))
     got = sorted(tuple(r) for r in tables.changelog_table(table, list(reconcile.PARENT_COLS)).collect())
