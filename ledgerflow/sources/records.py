@@ -127,7 +127,7 @@ def normalized_status(status) -> F.Column:
     return F.upper(J.trim_ws(J.col_(status)))
 
 
-def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+def decode_changelog(df: DataFrame, fields: dict[str, str], keep_value: bool = False) -> DataFrame:
     """Bind each record's JSON object to a fixed record type.
 
     ``fields`` maps member names to ``text`` or ``long``.  A null value or the
@@ -137,6 +137,7 @@ def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     ``bad_type``.  Text fields take strings as is and numbers as digits; long
     fields truncate numbers and parse numeric text; absent or null fields are
     NULL texts and 0 longs.  Fields are NULL for tombstones and errors.
+    With ``keep_value``, the record's own text stays as ``value``.
     """
     names = list(fields)
     p = parse_documents(df, keep_doc=True)
@@ -182,6 +183,7 @@ def decode_changelog(df: DataFrame, fields: dict[str, str]) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
+        *["value"] * keep_value,
         tombstone.alias("is_tombstone"),
         *values,
         error.alias("error"),
