@@ -109,13 +109,20 @@ def shard_by_curve(docs: DataFrame, dimensions: list[str], shards: int = 8, carr
     )
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write ``docs`` in curve order to one folder per shard below ``path``, which must not exist."""
-    where = placed.select(F.col("doc_id").alias("_id"), "curve", "shard")
+def write_shards(docs: DataFrame, dimensions: list[str], path: str, shards: int = 8) -> None:
+    """Write all rows of ``docs`` in curve order to one folder per shard below ``path``, which must not exist.
+
+    Rows are told apart by a number of their own, so null and repeated ids lose or double nothing.  A column named ``shard`` is replaced.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "shard-rows")
+    docs.drop("shard").withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    placed = shard_by_curve(stored.select(F.col("_row").alias("doc_id"), *dimensions), dimensions, shards)
+    where = placed.select(F.col("doc_id").alias("_row"), F.col("curve").alias("_curve"), "shard")
     (
-        docs.join(where, docs["doc_id"] == where["_id"]).drop("_id")
-        .repartitionByRange("shard", "curve").sortWithinPartitions("shard", "curve")
-        .drop("curve").write.partitionBy("shard").parquet(path)
+        stored.join(where, "_row").repartitionByRange("shard", "_curve").sortWithinPartitions("shard", "_curve")
+        .drop("_row", "_curve").write.partitionBy("shard").parquet(path)
     )
 
 

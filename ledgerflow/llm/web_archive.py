@@ -15,6 +15,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -32,6 +33,7 @@ ARC_FIELDS = {
 #: Smallest payload in bytes for which a repeated one becomes a revisit.
 REVISIT_BYTES = 1000
 _ROWS = 200
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 
 
 def _open(content: bytes) -> BinaryIO:
@@ -40,11 +42,14 @@ def _open(content: bytes) -> BinaryIO:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """HTTP header with its blank line, and payload; a block without a header is all payload."""
+    """HTTP header with its blank line, and payload; a block without a header is all payload.
+
+    Some old servers end header lines with a newline alone.
+    """
     if block[:5] != b"HTTP/":
         return b"", block
-    head, gap, payload = block.partition(b"\r\n\r\n")
-    return head + gap, payload
+    gap = _BLANK_LINE.search(block)
+    return (block[: gap.end()], block[gap.end() :]) if gap else (block, b"")
 
 
 def parse_arc(stream: BinaryIO) -> Iterator[dict]:
@@ -193,3 +198,20 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank: C
     records = read_arc(spark, arc_path)
     write_warc(choose_responses(records, F.col("date") if rank is None else rank), warc_path)
     return read_warc(spark, warc_path)
+
+
+def full_payloads(read: DataFrame, path: str, label: Column) -> DataFrame:
+    """One row per record of :func:`read_warc`, a revisit with the payload size of the response it names.
+
+    Columns: ``label`` (computed from the record), ``payload_bytes, payload_digest, record_type`` and ``refers_to``, the response's label.
+    The records are first stored without their payloads in the new folder ``path``.
+    """
+    narrow = ["record_id", label.alias("label"), F.length("payload").cast("bigint").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"]
+    read.select(*narrow).write.parquet(path)
+    read = read.sparkSession.read.parquet(path)
+    full = read.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("label").alias("response"), F.col("payload_bytes").alias("full_bytes")
+    )
+    return read.join(full, "refers_to", "left").select(
+        "label", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("response").alias("refers_to")
+    )

@@ -38,9 +38,17 @@ def test_counts_differ_by_at_most_one_and_slots_have_no_gaps(spark, n):
 def test_written_shards_have_narrow_ranges(spark):
     docs = _docs(spark, 4000).drop("curve", "shard")
     path = tempfile.mkdtemp() + "/shards"
-    write_shards(docs, shard_by_curve(docs, ["source", "n_chars"]), path)
+    write_shards(docs, ["source", "n_chars"], path)
     back = spark.read.parquet(path)
     assert back.count() == 4000
     spread = back.groupBy("shard").agg((F.max("n_chars") - F.min("n_chars")).alias("chars"), F.count_distinct("source").alias("sources")).collect()
     assert len(spread) == 8
     assert sum(r["chars"] < 700 or r["sources"] <= 3 for r in spread) >= 6
+
+
+def test_written_shards_hold_every_row_once(spark):
+    rows = [(1, "a", "x"), (1, "b", "y"), (None, "a", "z"), (2, None, "z"), (2, None, "z")]
+    path = tempfile.mkdtemp() + "/shards"
+    write_shards(spark.createDataFrame(rows, "doc_id bigint, source string, curve string"), ["source"], path, shards=2)
+    back = spark.read.parquet(path).select("doc_id", "source", "curve").collect()
+    assert sorted(map(str, map(tuple, back))) == sorted(map(str, rows))

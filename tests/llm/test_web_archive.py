@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.web_archive import ARC_FIELDS, convert_archives, parse_arc
+from ledgerflow.llm.web_archive import ARC_FIELDS, convert_archives, full_payloads, parse_arc
 
 BIG = "é\r\n\r\nWARC/1.0\r\n".encode() * 100  # looks like headers, to check that lengths decide
 ODD = b"\xff\xfe\x00 not UTF-8"
@@ -59,6 +59,25 @@ def test_rank_picks_the_response(spark):
     assert [r["url"] for r in read.where("record_type = 'response'").collect()] == ["http://a/0"]
 
 
+def test_bare_newlines_end_a_header_and_revisits_know_their_payload(spark):
+    folder = tempfile.mkdtemp()
+    os.mkdir(f"{folder}/arc")
+    records = [
+        ("http://a/1", "20010203040506", b"HTTP/1.0 200 OK\nX-No: 1\n\n", BIG), ("http://a/2", "20010203040507", b"HTTP/1.0 200 OK\r\nX-No: 2\r\n\r\n", BIG),
+        ("http://a/3", "20010203040507", b"HTTP/1.0 200 OK\nX-No: \n\n", b"a\n\nb"), ("http://a/4", "20010203040507", b"HTTP/1.0 204 None\n", b""),
+    ]
+    with open(f"{folder}/arc/one.arc", "wb") as f:
+        f.write(_arc(1, "one.arc", records))
+    read = convert_archives(spark, f"{folder}/arc", f"{folder}/warc")
+    number = F.regexp_extract(F.col("http").cast("string"), r"X-No: (\d+)", 1).try_cast("bigint")
+    got = [tuple(r) for r in full_payloads(read, f"{folder}/read", number).collect()]
+    sha = lambda b: hashlib.sha1(b).hexdigest()
+    assert sorted(got, key=str) == sorted([
+        (1, len(BIG), sha(BIG), "revisit", 2), (2, len(BIG), sha(BIG), "response", None),
+        (None, 4, sha(b"a\n\nb"), "response", None), (None, 0, sha(b""), "response", None),
+    ], key=str)
+
+
 @pytest.mark.parametrize("text", [b"http://a 1 2 3 4\n", _arc(1, "x", [])[:-9], _arc(1, "x", []) + b"http://a 1 2 text/html x\n"])
 def test_broken_archives_are_errors(text):
     with pytest.raises(ValueError):
