@@ -195,7 +195,8 @@ def apply_table_records(_: tuple[str], chunks: Iterator[pd.DataFrame], state: Gr
             "partition": int(r["partition"]), "offset": int(r["offset"]), "ts_ms": int(r["ts_ms"]), "error": error,
             "last_change": max(now["parent_ts_ms"] or 0, now["child_ts_ms"] or 0),
             **{f"{x}_{n}": now[f"{x}_{n}"] for x in ("parent", "child") for n in ("live", "paymentID")},
-            **{n: now[f"parent_{n}"] for n in ("paymenttimeinMS", "fromID", "toID")}, "cardID": now["child_cardID"],
+            "paymenttimeinMS": now["parent_paymenttimeinMS"] or 0,  # a null would turn the column into floats
+            "fromID": now["parent_fromID"], "toID": now["parent_toID"], "cardID": now["child_cardID"],
         })
     if out:
         state.update(tuple(now[n] for n in names))
