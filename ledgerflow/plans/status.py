@@ -104,10 +104,14 @@ def malformed_status_records(spark: SparkSession, tables_dir: str, dest: str | N
 
 def stream_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its partition's stream time (all values count)."""
-    raw = read_topic(spark, tables_dir, STATUS_TOPIC).select(
+    return with_stream_time(record_times(spark, tables_dir))
+
+
+def record_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and time of every status record, read without its payload."""
+    return read_topic(spark, tables_dir, STATUS_TOPIC).select(
         "partition", "offset", "timestamp", F.unix_millis("timestamp").alias("ts_ms")
     )
-    return with_stream_time(raw)
 
 
 def grace_dropped_status_rows(
@@ -162,17 +166,17 @@ def summary_inputs(records: DataFrame) -> DataFrame:
 
 
 def kept_summary_records(
-    records: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int | None = GRACE_MS
+    records: DataFrame, window_ms: int = WINDOW_MS, grace_ms: int | None = GRACE_MS, times: DataFrame | None = None
 ) -> DataFrame:
     """Summary inputs that survive the grace period, one per record.
 
-    ``grace_ms=None`` keeps every record (no late-record drops).
+    ``grace_ms=None`` keeps every record (no late-record drops).  ``times`` from :func:`record_times` spare a second parse.
     """
     inputs = summary_inputs(records).withColumn("window_start_ms", window_start_ms("ts_ms", window_ms))
     if grace_ms is None:
         kept = distinct_records(inputs.where(F.col("summary_key").isNotNull()))
     else:
-        timed = with_stream_time(inputs)
+        timed = with_stream_time(inputs, times=times)
         kept = timed.where(~grace_expired("window_start_ms", window_ms, grace_ms) & F.col("summary_key").isNotNull())
     return kept
 
@@ -201,7 +205,7 @@ def summarize(kept: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
 def payment_status_summary_frame(
     spark: SparkSession, tables_dir: str, window_ms: int = WINDOW_MS, grace_ms: int | None = GRACE_MS
 ) -> DataFrame:
-    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms)
+    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms, record_times(spark, tables_dir))
     return summarize(kept, window_ms)
 
 
@@ -233,7 +237,7 @@ def payment_status_updates(
     spark: SparkSession, tables_dir: str, window_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS
 ) -> DataFrame:
     """The summary's update stream replayed: the summary after each kept record."""
-    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms)
+    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms, record_times(spark, tables_dir))
     w = (
         Window.partitionBy("summary_key", "window_start_ms")
         .orderBy("partition", "offset")
@@ -251,7 +255,7 @@ def payment_window_progress(
 ) -> DataFrame:
     """The summary's update stream in a form that does not grow with the histories: first and last update time and the number of
     events of a payment's window after each kept record."""
-    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms)
+    kept = kept_summary_records(status_topic(spark, tables_dir), window_ms, grace_ms, record_times(spark, tables_dir))
     t = kept.select("partition", "offset", "summary_key", "window_start_ms", F.when(F.col("valid"), F.col("update_time")).alias("t"))
     running = fold.running_first_last(t, ["summary_key", "window_start_ms"], ["partition", "offset"], "t")
     return running.where("n <> 1").select(
@@ -285,7 +289,7 @@ def windowed_summary_records(spark: SparkSession, tables_dir: str, dest: str | N
 
 def largest_status_windows(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The payment windows with the longest status histories."""
-    kept = kept_summary_records(status_topic(spark, tables_dir))
+    kept = kept_summary_records(status_topic(spark, tables_dir), times=record_times(spark, tables_dir))
     s = (
         kept.groupBy("summary_key", "window_start_ms").agg(F.count(F.when(F.col("valid"), 1)).alias("n_events"))
         .where("n_events <> 1")
