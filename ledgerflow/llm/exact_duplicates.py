@@ -1,18 +1,21 @@
 """Exact duplicates by a streaming job with disk-backed keyed state.
 
-Documents enter as a feed of narrow fingerprints.  A stream with RocksDB state
-folds the feed into one entry per digest: the identifier of the document that
-stays, where its content lies, and how many documents have the digest.  State
+Every call delivers documents as narrow fingerprints.  A stream with RocksDB state
+folds them into one entry per text: the identifier of the document that
+stays, where its content lies, and how many documents have the text.  State
 never expires, and a later call with the same ``state`` folder only processes
-its new documents against everything seen before.  A digest alone does not
-decide: the full text of every document that hits an entry is compared with the
-text of the entry's document.
+its new documents against everything seen before.
+
+A digest alone does not decide.  The first text of each digest is stored, and every later document with this digest,
+also one of a later call, is compared with it in full.  A text that differs enters the state under the digest
+and the text itself, so the two never mix.
 
 Everything runs on Spark's own operators; no row passes through Python.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 
@@ -20,13 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
+from ledgerflow.sources.commits import Attempts
 
 # State lies on disk; without preallocation a small partition takes kilobytes, not megabytes.
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-FINGERPRINT = "digest string, n_chars bigint, doc_id bigint, locator string"
+FINGERPRINT = "digest string, other string, n_chars bigint, doc_id bigint, locator string, text_sha256 string"
 
 
 def normalised(text) -> Column:
@@ -39,35 +43,71 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def ingest(docs: DataFrame, state: str, digest=sha256) -> DataFrame:
-    """Add documents to the state folder and return the whole state: one row per digest.
+def _deliver(docs: DataFrame, state: str, digest, lasting: bool) -> str:
+    """Store the fingerprints of ``docs`` in the state folder, once, and return where they lie.
 
-    Columns: ``digest``, ``keep`` (struct of ``n_chars``, ``minus_id`` and
-    ``locator`` of the document that stays) and ``group_size``.
+    ``other`` is null for a text that equals the first one of its digest, and else the text.  Unless the state is ``lasting``,
+    only texts whose digest repeats are compared and stored.
     """
     spark = docs.sparkSession
-    feed = docs.select(
-        digest(normalised(F.col("text"))).alias("digest"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
-        "doc_id",
-        F.input_file_name().alias("locator"),
-    )
-    feed.write.mode("append").parquet(f"{state}/feed")
+    folder = work_dir(spark, "exact-duplicates")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    texts = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), normalised(F.col("text").cast("string")).alias("body"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"), F.input_file_name().alias("locator"),
+    ).withColumn("digest", digest(F.col("body")))
+    prints = saved(texts.withColumn("text_sha256", F.sha2("body", 256)).drop("body"), "prints")
+    sums = (F.sum(F.xxhash64(F.lit(s), "doc_id", "n_chars", "text_sha256").cast("decimal(38,0)")) for s in (1, 2))
+    content = prints.agg(F.count("*"), *sums).first()
+    name = "delivery=" + hashlib.sha256(str(tuple(content)).encode()).hexdigest()[:32]
+    feed, firsts = Attempts(spark, f"{state}/feed"), Attempts(spark, f"{state}/texts")
+    if feed.committed(name):  # a repeated call
+        return feed.committed(name)
+
+    digests = prints.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    # Stored sides let Spark split a digest with very many documents.
+    digests = saved(digests if lasting else digests.where("n > 1"), "digests")
+    hits = saved(texts.join(digests, "digest"), "hits")
+    new = hits.where("doc_id <=> first_id").groupBy("digest").agg(F.min("body").alias("first_body"))
+    earlier = firsts.read_all(without=name)
+    if earlier is not None:
+        seen = saved(earlier.select("digest", "delivery").join(digests.select("digest"), "digest"), "seen")
+        new = new.join(seen, "digest", "left_anti")
+        places = [r["delivery"] for r in seen.select("delivery").distinct().collect()]  # at most one per earlier call
+        earlier = earlier.where(F.col("delivery").isin(places)).select("digest", "first_body")
+    first = spark.read.parquet(firsts.write(name, new))
+    compared = hits.join(first if earlier is None else first.unionByName(earlier), "digest")
+    differ = saved(compared.where("body <> first_body").select("digest").distinct(), "differ")
+    rows = prints.withColumn("other", F.lit(None).cast("string"))
+    if not differ.isEmpty():
+        apart = compared.join(differ, "digest").withColumn("other", F.when(F.col("body") != F.col("first_body"), F.col("body")))
+        apart = apart.withColumn("text_sha256", F.sha2("body", 256)).select(*rows.columns)
+        rows = rows.join(differ, "digest", "left_anti").select(*rows.columns).unionByName(apart)
+    return feed.write(name, rows)
+
+
+def _fold(spark: SparkSession, feed: str, state: str) -> DataFrame:
+    """Run the stream over one delivery, if it has not seen it yet, and return the whole state."""
     before = {name: spark.conf.get(name, None) for name in _STATE_CONF}
     for name, value in _STATE_CONF.items():
         spark.conf.set(name, value)
     try:
         best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "locator")).alias("keep")
         query = (
-            spark.readStream.schema(FINGERPRINT).parquet(f"{state}/feed")
-            .groupBy("digest").agg(best, F.count("*").alias("group_size"))
+            # A delivery may be repeated long after it failed, so files have no greatest age.
+            spark.readStream.schema(FINGERPRINT).option("maxFileAge", "36500d").parquet(f"{feed}/*.parquet")
+            .groupBy("digest", "other").agg(best, F.count("*").alias("group_size"))
             .writeStream.format("noop").outputMode("update").trigger(availableNow=True)
             .option("checkpointLocation", f"{state}/stream").start()
         )
         query.awaitTermination()
         entries = spark.read.format("statestore").load(f"{state}/stream")
         keep, size = entries.schema["value"].dataType.names
-        entries = entries.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
+        entries = entries.select("key.digest", "key.other", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
         version = f"{state}/entries-{uuid.uuid4().hex}"
         entries.write.parquet(version)
     finally:
@@ -76,6 +116,15 @@ def ingest(docs: DataFrame, state: str, digest=sha256) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def ingest(docs: DataFrame, state: str, digest=sha256) -> DataFrame:
+    """Add documents to the state folder and return the whole state: one row per text.
+
+    Columns: ``digest``, ``other`` (null, or the text if it differs from the first one with this digest), ``keep``
+    (struct of ``n_chars``, ``minus_id`` and ``locator`` of the document that stays) and ``group_size``.
+    """
+    return _fold(docs.sparkSession, _deliver(docs, state, digest, lasting=True), state)
+
+
 def exact_duplicates(docs: DataFrame, state: str | None = None, digest=sha256) -> DataFrame:
     """Group documents whose texts are equal once white space is deleted.
 
@@ -85,44 +134,20 @@ def exact_duplicates(docs: DataFrame, state: str | None = None, digest=sha256) -
     last is the file that holds the document that stays, or empty.  Null texts
     count as empty.  A null ``doc_id`` loses every tie.  Repeated rows count in ``group_size`` and are all ``kept`` if
     theirs is the ``doc_id`` that stays.
+
+    With a ``state`` folder, documents also meet those of earlier calls with it.  A call with exactly the rows of an
+    earlier one is taken as its repetition, for instance after a failure, and counts once.
     """
     spark = docs.sparkSession
-    folder = work_dir(spark, "exact-duplicates")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    state = state or f"{folder}/state-{uuid.uuid4().hex}"
-    entries = ingest(docs, state, digest).withColumn("keep_id", -F.col("keep.minus_id"))
-
-    # Hits: rows whose digest several documents have, with their whole text.
-    text = normalised(F.col("text"))
-    repeated = entries.where("group_size > 1").select("digest", "keep_id")
-    named = docs.select("doc_id", text.alias("body"), F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"))
-    named.withColumn("digest", digest(F.col("body"))).join(repeated, "digest").write.parquet(f"{folder}/hits")
-    hits = spark.read.parquet(f"{folder}/hits")
-    stays = hits.where("doc_id <=> keep_id").groupBy("digest").agg(F.min("body").alias("kept_body"))
-    stays.write.parquet(f"{folder}/stays")  # a stored side lets Spark split a digest with very many hits
-    differ = hits.join(spark.read.parquet(f"{folder}/stays"), "digest").where("body <> kept_body").select("digest").distinct()
-
-    result = docs.select("doc_id", text.alias("body")).select(
-        "doc_id", digest(F.col("body")).alias("digest"), F.sha2("body", 256).alias("text_sha256")
-    )
-    if not differ.isEmpty():
-        # Different texts share a digest: group these by the text itself.
-        result = result.join(differ, "digest", "left_anti")
-        best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("keep")
-        clash = hits.join(differ, "digest")
-        settled = clash.groupBy("body").agg(best, F.count("*").alias("group_size"))
-        apart = clash.select("doc_id", "body").join(settled, "body").select(
-            "doc_id", (-F.col("keep.minus_id")).alias("keep_id"), "group_size",
-            F.sha2("body", 256).alias("text_sha256"), F.lit("").alias("keep_locator"),
-        )
-    else:
-        apart = None
-    out = result.join(entries, "digest").select(
-        "doc_id", "keep_id", "group_size", "text_sha256", F.col("keep.locator").alias("keep_locator")
-    )
-    out = out if apart is None else out.unionByName(apart)
-    return out.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "keep_locator"
+    lasting = state is not None
+    state = state or work_dir(spark, "exact-duplicates-state")
+    feed = _deliver(docs, state, digest, lasting)
+    entries = _fold(spark, feed, state).withColumnRenamed("digest", "of_digest").withColumnRenamed("other", "of_other")
+    same = (F.col("digest") == F.col("of_digest")) & F.col("other").eqNullSafe(F.col("of_other"))
+    keep_id = -F.col("keep.minus_id")
+    return spark.read.parquet(feed).join(entries, same).select(
+        "doc_id", keep_id.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256",
+        F.col("keep.locator").alias("keep_locator"),
     )
 
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.exact_duplicates import exact_duplicates, ingest
+from ledgerflow.llm.exact_duplicates import _deliver, exact_duplicates, ingest
 
 ROWS = [(1, "a b"), (2, "ab"), (3, " a\tb "), (4, "a b\n\x0b"), (5, None), (6, ""), (7, " \r\x0c"), (8, "Ab"), (9, "a b"),
         (10, "é" * 9000), (11, "é " * 9000), (12, "other"), (12, "other")]
@@ -44,5 +44,31 @@ def test_later_documents_meet_earlier_state(spark):
     assert got == {(sha, keep, size) for _, keep, size, _, sha in _brute(ROWS)}
 
 
+def test_full_texts_decide_across_calls(spark):
+    state = tempfile.mkdtemp() + "/state"
+    clash = lambda t: F.length(t).cast("string")
+    docs = spark.createDataFrame(ROWS, "doc_id bigint, text string")
+    exact_duplicates(docs.where("doc_id % 2 = 0"), state, clash)
+    late = exact_duplicates(docs.where("doc_id % 2 = 1"), state, clash)
+    assert _rows(late) == [r for r in _brute(ROWS) if r[0] % 2]
+
+
+def test_repeated_calls_count_once(spark):
+    state = tempfile.mkdtemp() + "/state"
+    docs = spark.createDataFrame(ROWS, "doc_id bigint, text string")
+    first = _rows(exact_duplicates(docs, state))
+    assert _rows(exact_duplicates(docs.repartition(3), state)) == first == _brute(ROWS)
+
+
+def test_a_delivery_that_failed_before_its_stream_can_follow_later(spark):
+    state = tempfile.mkdtemp() + "/state"
+    clash = lambda t: F.length(t).cast("string")
+    docs = spark.createDataFrame(ROWS, "doc_id bigint, text string")
+    early, late = docs.where("doc_id < 7"), docs.where("doc_id >= 7")
+    _deliver(early, state, clash, lasting=True)
+    exact_duplicates(late, state, clash)
+    assert _rows(exact_duplicates(early, state, clash)) == [r for r in _brute(ROWS) if r[0] < 7]
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
