@@ -194,10 +194,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     text_features(docs).write.parquet(f"{folder}/features")
     described = spark.read.parquet(f"{folder}/features")
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    sample = (
-        described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(training_rows)
-        .select("features", "quality").toPandas()
-    )
+    labelled = described.join(known, "doc_id")
+    place = F.xxhash64("doc_id")
+    # Without this, every task would send its own ``training_rows`` to be sorted.
+    share = (training_rows + 10 * training_rows**0.5 + 100) / max(labelled.count(), 1)
+    if share < 1:
+        labelled = labelled.where(place < int((share - 0.5) * 2**64))
+    sample = labelled.orderBy(place, "doc_id", "features").limit(training_rows).select("features", "quality").toPandas()
     x = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
     model = fit(x, sample["quality"].to_numpy(float))
 

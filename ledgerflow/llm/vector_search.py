@@ -2,13 +2,13 @@
 
 The tree needs a metric, so every vector gets one more component that lifts all of
 them to the same length; the Euclidean distance to a query then falls as the inner
-product rises.  Three levels of the tree are kept: routing vectors with the radius of what lies
-below them, nodes of a bounded number of rows, and pages within a node.  Each entry stores
+product rises.  Four levels of the tree are kept: routing vectors, rings of their rows by distance from
+them, nodes of a bounded number of rows, and pages within a node.  Each entry stores
 its distance to its parent.  By the triangle inequality these bounds rule out nodes, pages
 and entries without computing their distance.
 
 A first round visits one promising node per query; its k-th best score then decides which other
-nodes can hold anything better.  Nodes are read in blocks with the queries that visit them.
+nodes can hold anything better.  A node is read once for every block of queries that visit it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ NODE_ROWS = 512
 PAGE_ROWS = 128
 #: Routing vectors at most, so that every task can hold them.
 MOST_ROUTES = 1024
+#: Rings of one routing vector at most; every task holds the bounds of all.
+MOST_RINGS = 32
 #: Queries that visit a node together.
 QUERY_ROWS = 4096
 _SLACK = 1e-6  # distances are rounded; scores are exact
@@ -123,15 +125,28 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     names=["id", "vector", "route", "to_route"],
                 )
 
-    items.mapInArrow(route, "id bigint, vector array<bigint>, route bigint, to_route double").write.parquet(f"{folder}/items")
-    items = spark.read.parquet(f"{folder}/items")
-    radius, nodes = np.full(len(routes), -np.inf), np.zeros(len(routes), int)
-    for r in items.groupBy("route").agg(F.max("to_route").alias("radius"), F.count("*").alias("n")).collect():  # a row per route
-        radius[r["route"]], nodes[r["route"]] = r["radius"], -(-r["n"] // NODE_ROWS)
-    of_route = F.element_at(F.array(*(F.lit(int(n)) for n in nodes)), (F.col("route") + 1).cast("int"))
-    # A node is one part of a route's rows; equal vectors spread over the parts.
-    items = items.withColumn("node", F.col("route") * (1 << 32) + F.pmod(F.xxhash64("id"), of_route))
-    chunks = max(1, -(-queries.count() // QUERY_ROWS))
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    items = saved(items.mapInArrow(route, "id bigint, vector array<bigint>, route bigint, to_route double"), "items")
+    # A ring holds the rows of a route between two distances from it; a route has no more rings than nodes.
+    marks = F.percentile_approx("to_route", [i / MOST_RINGS for i in range(1, MOST_RINGS)], 1000).alias("marks")
+    bounds = saved(items.groupBy("route").agg(marks, F.least(F.lit(MOST_RINGS), F.ceil(F.count("*") / NODE_ROWS)).alias("rings")), "bounds")
+    ring = F.expr(f"route * {MOST_RINGS} + size(filter(marks, m -> m < to_route)) * rings div {MOST_RINGS}")
+    items = items.join(F.broadcast(bounds), "route").select("id", "vector", "to_route", ring.alias("ring"))
+    rings = items.groupBy("ring").agg(
+        F.min("to_route").alias("low"), F.max("to_route").alias("high"), F.ceil(F.count("*") / NODE_ROWS).alias("parts")
+    )
+    rings = saved(rings, "rings")  # at most MOST_ROUTES * MOST_RINGS rows
+    low, high, parts = np.full(len(routes) * MOST_RINGS, np.inf), np.full(len(routes) * MOST_RINGS, -np.inf), np.zeros(len(routes) * MOST_RINGS, int)
+    for r in rings.collect():
+        low[r["ring"]], high[r["ring"]], parts[r["ring"]] = r["low"], r["high"], r["parts"]
+    inner = np.where(parts.reshape(-1, MOST_RINGS).any(axis=1), (parts.reshape(-1, MOST_RINGS) > 0).argmax(axis=1), -1)
+    # A node is one part of a ring's rows; equal vectors spread over the parts.
+    items = items.join(F.broadcast(rings.select("ring", "parts")), "ring").select(
+        "id", "vector", "to_route", (F.col("ring") * (1 << 32) + F.pmod(F.xxhash64("id"), F.col("parts"))).alias("node")
+    )
 
     def choose(first: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +155,8 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     continue
                 vectors = _matrix(batch["vector"].to_pylist())
                 near = _distances(np.column_stack([vectors, np.zeros(len(vectors))]), routes)
-                home = (near + np.where(nodes > 0, 0, np.inf)).argmin(axis=1)
+                home = (near + np.where(inner >= 0, 0, np.inf)).argmin(axis=1)
+                home = home * MOST_RINGS + inner[home]  # the ring next to the nearest routing vector
                 length = (vectors * vectors).sum(axis=1) + top
                 out = []
                 for i, least in enumerate(batch["least"].to_pylist()):
@@ -148,8 +164,9 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                         out.append([int(home[i]) << 32])
                         continue
                     limit = np.inf if least is None else np.sqrt(max(length[i] - 2 * least, 0)) + _SLACK
-                    open_ = np.flatnonzero(near[i] - radius <= limit)
-                    out.append([(int(r) << 32) + p for r in open_ for p in range(nodes[r]) if r != home[i] or p])
+                    reach = np.repeat(near[i], MOST_RINGS)
+                    open_ = np.flatnonzero((parts > 0) & (np.maximum(reach - high, low - reach) <= limit))
+                    out.append([(int(r) << 32) + p for r in open_ for p in range(parts[r]) if r != home[i] or p])
                 yield pa.RecordBatch.from_arrays(
                     [batch["query_id"], batch["vector"], batch["least"], pa.array(out, pa.list_(pa.int64()))],
                     names=["query_id", "vector", "least", "nodes"],
@@ -161,7 +178,7 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         found = []
         if len(rows) and len(asked):
             node = Node(rows["id"].to_numpy(), _matrix(rows["vector"]), rows["to_route"].to_numpy(), top)
-            at = routes[key[0] >> 32]
+            at = routes[(key[0] >> 32) // MOST_RINGS]
             vectors = _matrix(asked["vector"])
             reach = _distances(np.column_stack([vectors, np.zeros(len(vectors))]), at[None])[:, 0]
             for q, v, d, least in zip(asked["query_id"], vectors, reach, asked["least"], strict=True):
@@ -170,13 +187,17 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
 
     def visited(asked: DataFrame, first: bool, name: str) -> DataFrame:
-        pairs = (
-            asked.mapInArrow(choose(first), "query_id bigint, vector array<bigint>, least bigint, nodes array<bigint>")
-            .withColumn("node", F.explode("nodes")).drop("nodes").withColumn("chunk", F.expr(f"pmod(xxhash64(query_id), {chunks}L)"))
+        chosen = saved(
+            asked.mapInArrow(choose(first), "query_id bigint, vector array<bigint>, least bigint, nodes array<bigint>"), f"{name}-nodes"
         )
-        spread = items.withColumn("chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1}L)")))
-        spread.groupBy("node", "chunk").cogroup(pairs.groupBy("node", "chunk")).applyInPandas(visit, result).write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        # Only visited nodes are sent, once for each block of their queries.
+        blocks = chosen.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks"))
+        blocks = saved(blocks, f"{name}-blocks")
+        pairs = chosen.withColumn("node", F.explode("nodes")).drop("nodes").join(blocks, "node").withColumn(
+            "block", F.pmod(F.xxhash64("query_id"), F.col("blocks"))
+        ).drop("blocks")
+        spread = items.join(blocks, "node").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).drop("blocks")
+        return saved(spread.groupBy("node", "block").cogroup(pairs.groupBy("node", "block")).applyInPandas(visit, result), name)
 
     asked = queries.dropDuplicates(["query_id"]).withColumn("least", F.lit(None).cast("bigint"))
     home = visited(asked, True, "home")

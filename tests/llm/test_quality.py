@@ -41,3 +41,12 @@ def test_held_out_documents_are_classified(spark):
     assert held == [i for i, _ in rows if out(i)]
     assert np.mean([(got[i]["score"] > 0.5) == bool(i % 3) for i in held]) > 0.98
     assert {r["score"] for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    few = {r["doc_id"]: r["score"] for r in score_quality(docs, labels, training_rows=200).collect()}
+    assert np.mean([(few[i] > 0.5) == bool(i % 3) for i in held]) > 0.9
+
+
+def test_empty_table_and_clashing_columns(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    docs = spark.createDataFrame([(1, "a b", 0.1, "x", 3)], "doc_id bigint, text string, score double, features string, quality int")
+    assert [r["doc_id"] for r in score_quality(docs, labels).collect()] == [1]
+    assert score_quality(docs.limit(0), labels).count() == 0

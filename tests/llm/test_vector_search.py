@@ -1,11 +1,17 @@
 """Vector search against brute force on made-up vectors with copies, ties and odd rows."""
 
 import numpy as np
+import pytest
 
+from ledgerflow.llm import vector_search
 from ledgerflow.llm.vector_search import top_k
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("most_routes, query_rows", [(1024, 4096), (2, 7)])
+def test_matches_brute_force(spark, monkeypatch, most_routes, query_rows):
+    monkeypatch.setattr(vector_search, "MOST_ROUTES", most_routes)  # few routes have several rings each
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)
+    monkeypatch.setattr(vector_search, "NODE_ROWS", 100 if most_routes == 2 else 512)
     rnd = np.random.default_rng(4)
     centres = rnd.integers(-200, 200, (12, 6))
     vectors = centres[rnd.integers(0, 12, 2500)] + rnd.integers(-30, 30, (2500, 6))
