@@ -81,10 +81,11 @@ def _deliver(docs: DataFrame, state: str, digest, lasting: bool) -> str:
         earlier = earlier.where(F.col("delivery").isin(places)).select("digest", "first_body")
     first = spark.read.parquet(firsts.write(name, new))
     compared = hits.join(first if earlier is None else first.unionByName(earlier), "digest")
-    differ = saved(compared.where("body <> first_body").select("digest").distinct(), "differ")
+    # Not made distinct here, as that would keep Spark from splitting a digest with very many hits.
+    differ = saved(compared.where("body <> first_body").select("digest"), "differ")
     rows = prints.withColumn("other", F.lit(None).cast("string"))
     if not differ.isEmpty():
-        apart = compared.join(differ, "digest").withColumn("other", F.when(F.col("body") != F.col("first_body"), F.col("body")))
+        apart = compared.join(differ, "digest", "left_semi").withColumn("other", F.when(F.col("body") != F.col("first_body"), F.col("body")))
         apart = apart.withColumn("text_sha256", F.sha2("body", 256)).select(*rows.columns)
         rows = rows.join(differ, "digest", "left_anti").select(*rows.columns).unionByName(apart)
     return feed.write(name, rows)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import slices, small_batches, text_bytes, with_defaults, word_hashes, word_spans
+from ledgerflow.llm.text import slices, small_batches, text_bytes, word_hashes, word_spans
 from ledgerflow.session import work_dir
 
 FEATURES = [
@@ -160,8 +160,8 @@ def fit(x: np.ndarray, y: np.ndarray, bins: int = 32, rounds: int = 120, rate: f
     return model
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features array<double>`` of every row."""
+def text_features(docs: DataFrame, row: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``row`` (a whole number from the column of this name) and ``features array<double>`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,11 +169,13 @@ def text_features(docs: DataFrame) -> DataFrame:
                 x = features(batch["text"][low:high])
                 at = np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][low:high], pa.ListArray.from_arrays(at, pa.array(x.ravel()))], names=["doc_id", "features"]
+                    [batch["doc_id"][low:high], batch["row"][low:high], pa.ListArray.from_arrays(at, pa.array(x.ravel()))],
+                    names=["doc_id", "row", "features"],
                 )
 
     small_batches(docs.sparkSession)
-    return with_defaults(docs, doc_id="bigint", text="string").mapInArrow(run, "doc_id bigint, features array<double>")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col(row).cast("bigint").alias("row"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(run, "doc_id bigint, row bigint, features array<double>")
 
 
 def held_out(doc_id) -> F.Column:
@@ -181,17 +183,18 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, row: str | None = None) -> DataFrame:
     """Probability that each text is good, learned from labelled documents.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0 or 1; others
     are ignored); more columns are ignored.  The model learns from at most ``training_rows`` labelled documents, chosen by hash, and never
     from held-out ones.  Returns per row ``doc_id, held_out, score``.  Null texts score as empty ones, and without labels
-    every score is 0.5.  A null ``doc_id`` is not held out.
+    every score is 0.5.  A null ``doc_id`` is not held out.  ``row`` names a column of whole numbers to return as well, which tells
+    rows apart whose ``doc_id`` is null or repeats.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "quality")
-    text_features(docs).write.parquet(f"{folder}/features")
+    text_features(docs, row or "doc_id").write.parquet(f"{folder}/features")
     described = spark.read.parquet(f"{folder}/features")
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
     labelled = described.join(known, "doc_id")
@@ -207,10 +210,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(x))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["row"], pa.array(model.score(x))], names=["doc_id", "row", "score"]
+            )
 
-    return described.mapInArrow(run, "doc_id bigint, score double").select(
-        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score"
+    return described.mapInArrow(run, "doc_id bigint, row bigint, score double").select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", *([F.col("row").alias(row)] if row else [])
     )
 
 
