@@ -6,6 +6,8 @@ the next stage reads it.  All but the last keep the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +19,44 @@ from ledgerflow.llm.tokenizing import sample_pieces
 from ledgerflow.session import work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keep(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` but for those that ``judge`` names.
+
+    ``judge`` takes a table and the column that tells its rows apart, and returns the rejected values of this column.  That is ``doc_id``,
+    or a number of each row's own if any ``doc_id`` is null or repeats, so that each row is judged by its own text.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.join(judge(docs, "doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    folder = work_dir(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    return rows.join(judge(rows.select("doc.doc_id", "doc.text", "row"), "row"), "row", "left_anti").select("doc.*")
+
+
+def _copies(find: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, str], DataFrame]:
+    """A judge that rejects what ``find`` does not keep."""
+    return lambda docs, row: find(docs.select(F.col(row).alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias(row))
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score below 0.3 with the classifier learned from ``labels``."""
-    scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where("score < 0.3"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+
+    def poor(texts: DataFrame, row: str) -> DataFrame:
+        scores = score_quality(texts.withColumn("_row", F.col(row)), labels, row="_row")
+        return scores.where("score < 0.3").select(F.col("_row").alias(row))
+
+    return _keep(spark, docs, poor)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest original of texts that are equal without white space; of repeated rows, one."""
-    left = _without(docs, exact_duplicates(docs).where("NOT kept"))
-    again = left.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if again.isEmpty():
-        return left
-    return _without(left, again).unionByName(left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep the longest original of texts that are equal without white space."""
+    return _keep(spark, docs, _copies(exact_duplicates))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _keep(spark, docs, _copies(near_duplicates))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
