@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
@@ -47,20 +47,31 @@ def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """The column as an ordered number; text by its first six bytes."""
-    if dict(df.dtypes)[column] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _text_bounds(docs: DataFrame, column: str, cells: int) -> list[str]:
+    """The last value of each cell when the rows, sorted by a text column, are cut into ``cells`` of about equal counts."""
+    spark = docs.sparkSession
+    folder = work_dir(spark, "text-values")
+    values = docs.select(F.col(column).alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    parts = spark.sparkContext.defaultParallelism
+    values.repartitionByRange(parts, "value").withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    values = spark.read.parquet(folder)
+    sums = values.groupBy("part").agg(F.sum("n").alias("rows"))  # one row per task
+    sums = sums.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ends = values.join(F.broadcast(sums), "part").withColumn("upto", upto).where(
+        f"(upto - n) * {cells} div total < upto * {cells} div total"
+    )
+    return [r["value"] for r in ends.select("value").collect()]  # at most one for each cell
 
 
 def place_on_curve(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """``docs`` with ``curve``, the Hilbert index over quantised ``dimensions``; null values lie in the first cell."""
     cells = 1 << bits
-    numbers = {c: _number(docs, c) for c in dimensions}
+    texts = [c for c, kind in docs.dtypes if kind == "string" and c in dimensions]
+    values = {c: F.col(c) if c in texts else F.col(c).cast("double") for c in dimensions}
     marks = [i / cells for i in range(1, cells)]
-    bounds = docs.agg(*(F.percentile_approx(n, marks, 10_000).alias(c) for c, n in numbers.items())).first()
+    bounds = docs.agg(F.lit(0), *(F.percentile_approx(v, marks, 10_000).alias(c) for c, v in values.items() if c not in texts)).first().asDict()
+    bounds |= {c: _text_bounds(docs, c, cells) for c in texts}
 
     @F.pandas_udf("bigint")
     def curve(*cell: pd.Series) -> pd.Series:
@@ -68,7 +79,7 @@ def place_on_curve(docs: DataFrame, dimensions: list[str], bits: int = BITS) ->
 
     def cell(c: str) -> Column:
         # a value's cell: how many different bounds lie below it
-        below = [F.coalesce(numbers[c] > F.lit(b), F.lit(False)).cast("int") for b in sorted(set(bounds[c] or []))]
+        below = [F.coalesce(values[c] > F.lit(b), F.lit(False)).cast("int") for b in sorted(set(bounds[c] or []))]
         return reduce(Column.__add__, below, F.lit(0))
 
     return docs.withColumn("curve", curve(*map(cell, dimensions)))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.curve_shards import hilbert_index, shard_by_curve, write_shards
+from ledgerflow.llm.curve_shards import hilbert_index, place_on_curve, shard_by_curve, write_shards
 
 
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (1, 5)])
@@ -52,3 +52,18 @@ def test_written_shards_hold_every_row_once(spark):
     write_shards(spark.createDataFrame(rows, "doc_id bigint, source string, curve string"), ["source"], path, shards=2)
     back = spark.read.parquet(path).select("doc_id", "source", "curve").collect()
     assert sorted(map(str, map(tuple, back))) == sorted(map(str, rows))
+
+
+def test_texts_are_placed_by_their_whole_value(spark):
+    names = [f"common_crawl_{i}" for i in "0123"] + ["common_crawl_\U0001f600", "", None]
+    docs = spark.createDataFrame([(i, names[i % 7]) for i in range(70)], "doc_id bigint, source string")
+    placed = {tuple(r) for r in place_on_curve(docs, ["source"]).select("source", "curve").collect()}
+    assert len(placed) == 7  # equal texts share a cell
+    order = [source for source, _ in sorted(placed, key=lambda p: (p[1], p[0] is not None))]
+    assert order == [None, "", *names[:5]]
+
+
+def test_one_very_common_text_leaves_the_others_in_order(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, 'm', lpad(id, 4, '0'))").alias("source"))
+    placed = [r["curve"] for r in place_on_curve(docs, ["source"]).orderBy("source").select("curve").collect()]
+    assert placed == sorted(placed) and len(set(placed)) >= 16
