@@ -16,7 +16,7 @@ from ledgerflow.sources import sinks
 from ledgerflow.sources.records import CARD_FIELDS, TRANSACTION_FIELDS, account_versions, decode_changelog, normalized_status
 from ledgerflow.sources.topics import ACCOUNT_TOPIC, CARD_TOPIC, TRANSACTION_TOPIC, floor_ms, read_topic
 
-HOUR_MS, DAY_MS = 3_600_000, 86_400_000
+HOUR_MS, DAY_MS, WEEK_MS = 3_600_000, 86_400_000, 604_800_000
 SOURCES = ["transaction", "card", "status"]
 
 
@@ -103,6 +103,56 @@ def blocked_account_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def _returns(paid: DataFrame, circle: list[str], steps: int) -> DataFrame:
+    """``paid`` with ``back``: time and key of the earliest payment that closes the circle begun by each payment, or null.
+
+    ``circle`` names the accounts of a circle.  ``step`` numbers its sides from 0, and each side is paid later than the one before.
+    """
+    later = Window.partitionBy("period", *circle).orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
+    paid = paid.withColumn("back", F.struct("t", "key"))
+    for _ in range(steps - 1):
+        best = [F.min(F.when(F.col("step") == i, F.col("back"))).over(later) for i in range(steps)]
+        paid = paid.withColumn("back", F.element_at(F.array(*best), (F.col("step") + 1) % steps + 1))
+    return paid
+
+
+def payments_returning_to_payer(spark: SparkSession, tables_dir: str, max_ms: int = WEEK_MS, dest: str | None = None) -> DataFrame:
+    """Payments whose money comes back to the payer within ``max_ms``, directly or through one other account.
+
+    Time is cut into periods of ``max_ms``, each worked on with the one after it, so work grows with the number of periods.  Circles
+    of three accounts are looked for from the account with the fewest partners, so an account that trades with very many others is not
+    paired with itself: of its partners, only those with at least as many partners count.
+    """
+    dest = dest or work_dir(spark, "returning-payments")
+    t = F.col("paymenttimeinMS")
+    paid = latest_transactions(spark, tables_dir).where("fromID <> toID AND paymenttimeinMS > 0").select(
+        "key", "fromID", "toID", t.alias("t"), floor_ms(t, max_ms).alias("own")
+    )
+    paid = sinks.materialize(spark, paid.withColumn("period", F.explode(F.array("own", F.col("own") - max_ms))), f"{dest}/payments")
+
+    pairs = paid.select("period", "fromID", "toID").distinct()
+    partners = pairs.select("period", F.explode(F.array("fromID", "toID")).alias("account")).groupBy("period", "account").agg(F.count("*").alias("n"))
+    rank = partners.select("period", "account", F.struct("n", "account").alias("rank"))
+    pairs = pairs.join(rank.withColumnsRenamed({"account": "fromID", "rank": "payer"}), ["period", "fromID"]).join(
+        rank.withColumnsRenamed({"account": "toID", "rank": "payee"}), ["period", "toID"]
+    )
+    pairs = sinks.materialize(spark, pairs, f"{dest}/pairs")
+    out = pairs.where("payer < payee").select("period", F.col("fromID").alias("a"), F.col("toID").alias("b"))
+    back = pairs.where("payee < payer").select("period", F.col("toID").alias("a"), F.col("fromID").alias("c"))
+    circles = out.join(back, ["period", "a"]).where("b <> c").join(
+        pairs.select("period", F.col("fromID").alias("b"), F.col("toID").alias("c")), ["period", "b", "c"]
+    )
+    side = lambda step, payer, payee: F.struct(F.lit(step).alias("step"), F.col(payer).alias("fromID"), F.col(payee).alias("toID"))
+    sides = circles.select("period", "a", "b", "c", F.inline(F.array(side(0, "a", "b"), side(1, "b", "c"), side(2, "c", "a"))))
+
+    two = paid.withColumns({"a": F.least("fromID", "toID"), "b": F.greatest("fromID", "toID"), "step": (F.col("fromID") > F.col("toID")).cast("int")})
+    direct = _returns(two, ["a", "b"], 2).withColumn("n_between", F.lit(0))
+    through = _returns(sides.join(paid, ["period", "fromID", "toID"]), ["a", "b", "c"], 3).withColumn("n_between", F.lit(1))
+    found = direct.unionByName(through, allowMissingColumns=True).where("period = own").where(F.col("back.t") - F.col("t") <= max_ms)
+    first = found.groupBy("key", "n_between", "fromID", "toID", "t").agg(F.min("back").alias("back"))
+    return first.select("key", "n_between", "fromID", "toID", (F.col("back.t") - F.col("t")).alias("return_ms"), F.col("back.key").alias("return_key"))
+
+
 def keyed_token(text: Column, secret: bytes) -> Column:
     """HMAC-SHA256 of a text as lower-case hex, from Spark's own functions; null stays null."""
     block = (secret if len(secret) <= 64 else hashlib.sha256(secret).digest()).ljust(64, b"\0")

@@ -60,6 +60,23 @@ def test_exposure_follows_the_money(spark):
     assert got == {("A", 0, "A"), ("Z", 0, "Z"), ("B", 1, "A"), ("C", 1, "Z"), ("D", 2, "Z")}
 
 
+def test_returning_payments_equal_brute_force(spark):
+    rnd = random.Random(4)
+    paid = [(rnd.choice("AAABCDEF"), rnd.choice(["A", "B", "B", "C", "D", "E", "F", "G", None]), rnd.randrange(0, 400)) for _ in range(220)]
+    got = {tuple(r) for r in payments.payments_returning_to_payer(spark, _topics(spark, paid), max_ms=40).collect()}
+    kept = [(f"K{i}", a, b, t) for i, (a, b, t) in enumerate(paid) if b not in (None, a) and t > 0]
+    want = set()
+    for key, a, b, t in kept:
+        ends = {0: [(u, k) for k, x, y, u in kept if (x, y) == (b, a) and t < u <= t + 40]}
+        ends[1] = [
+            (v, k) for _, x, c, u in kept if x == b and c != a and u > t
+            for k, y, z, v in kept if (y, z) == (c, a) and u < v <= t + 40
+        ]
+        want |= {(key, n, a, b, min(e)[0] - t, min(e)[1]) for n, e in ends.items() if e}
+    assert len({n for _, n, *_ in want}) == 2
+    assert got == want
+
+
 def test_tokens_are_keyed_digests_and_still_join(spark):
     d, secret = data_dir("sf0.001"), "made up for this test"
     rows = payments.pseudonymized_payment_topics(spark, d, secret).collect()
