@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import joins
 from ledgerflow.operators.changelog import latest_per_key
 from ledgerflow.operators.graph import connected_components
+from ledgerflow.operators.replay import running_max, running_state
+from ledgerflow.operators.stream_time import DEFAULT_BLOCK_OFFSETS
 from ledgerflow.session import work_dir
 from ledgerflow.sources import sinks
 from ledgerflow.sources.records import CARD_FIELDS, TRANSACTION_FIELDS, decode_card_details, decode_transactions
@@ -205,48 +207,43 @@ def timed_out_childless(
     return r.select("key", "paymentID", "paymenttimeinMS", "fromID", "toID", "last_change")
 
 
-def table_reconcile_changelog(spark: SparkSession, tables_dir: str, stamp_ms: int | None = None) -> DataFrame:
+def table_reconcile_changelog(
+    spark: SparkSession, tables_dir: str, stamp_ms: int | None = None, block_ms: int = HOUR_MS, block_offsets: int = DEFAULT_BLOCK_OFFSETS
+) -> DataFrame:
     """Replay of the table join's change stream: the joined row after each change.
 
     Per key, records of both sides apply in order of the running maximum
     record time of their side, then parent before child, then partition and
     offset; each applied record emits the key's merged state, or a tombstone
-    row when neither side is present.
+    row when neither side is present.  A key's history is worked on in blocks of
+    time and of offsets, each continued from the state before it.
     """
-    return _joined_changes(spark, tables_dir, stamp_ms).drop("changed_at")
+    return _joined_changes(spark, tables_dir, stamp_ms, block_ms, block_offsets).drop("changed_ms", "next_ms")
 
 
-def _joined_changes(spark: SparkSession, tables_dir: str, stamp_ms: int | None = None) -> DataFrame:
-    """The table join's change stream with ``changed_at``, the time that orders a key's changes."""
+def _joined_changes(
+    spark: SparkSession, tables_dir: str, stamp_ms: int | None = None, block_ms: int = HOUR_MS, block_offsets: int = DEFAULT_BLOCK_OFFSETS
+) -> DataFrame:
+    """The table join's change stream with ``changed_ms``, the time that orders a key's changes, and ``next_ms``, that of the next one."""
     def side(recs, name, cols):
         r = recs.where(F.col("key").isNotNull() & F.col("error").isNull())
         return r.select(
-            "key", "partition", "offset", "timestamp", "is_tombstone",
-            F.lit(name).alias("side"),
-            F.struct("is_tombstone", *cols).alias("_v"),
+            "key", "partition", "offset", F.unix_millis("timestamp").alias("ts_ms"), F.lit(name).alias("side"),
+            F.struct("is_tombstone", *cols).alias(name),
         )
 
-    p = side(transaction_records(spark, tables_dir), "parent", PARENT_COLS).withColumnRenamed("_v", "_pv")
-    c = side(card_records(spark, tables_dir), "child", CHILD_COLS).withColumnRenamed("_v", "_cv")
-    p = p.withColumn("_cv", F.lit(None).cast(c.schema["_cv"].dataType))
-    c = c.withColumn("_pv", F.lit(None).cast(p.schema["_pv"].dataType))
-    u = p.unionByName(c).repartition("key").dropDuplicates(["key", "side", "partition", "offset"])
-    same_side = Window.partitionBy("key", "side").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumn("_ots", F.max("timestamp").over(same_side))
-    order = [F.col("_ots"), F.when(F.col("side") == "parent", 0).otherwise(1), F.col("partition"), F.col("offset")]
-    w = Window.partitionBy("key").orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = u.select(
-        "key", "side", "partition", "offset", F.col("_ots").alias("changed_at"),
-        F.row_number().over(w).cast("int").alias("version"),
-        F.last("_pv", ignorenulls=True).over(run).alias("_p"),
-        F.last("_cv", ignorenulls=True).over(run).alias("_c"),
-    )
-    pstate = F.when(~F.col("_p.is_tombstone"), F.col("_p"))
-    cstate = F.when(~F.col("_c.is_tombstone"), F.col("_c"))
-    s = s.select("key", "version", "side", "partition", "offset", "changed_at", pstate.alias("p"), cstate.alias("c"))
+    p = side(transaction_records(spark, tables_dir), "parent", PARENT_COLS)
+    c = side(card_records(spark, tables_dir), "child", CHILD_COLS)
+    u = p.unionByName(c, allowMissingColumns=True).dropDuplicates(["key", "side", "partition", "offset"])
+    u = sinks.materialize(spark, u, work_dir(spark, "join-changes"))
+    u = running_max(u, ["key", "side"], "ts_ms", "changed_ms", block_offsets)
+    u = u.withColumn("second", F.col("side") == "child")
+    s = running_state(u, "key", "changed_ms", ["second", "partition", "offset"], ["parent", "child"], block_ms)
+    present = lambda state: F.when(~F.col(f"{state}.is_tombstone"), F.col(state))
+    changes = ["key", F.col("version").cast("int").alias("version"), "side", "partition", "offset", "changed_ms", "next_ms"]
+    s = s.select(*changes, present("parent").alias("p"), present("child").alias("c"))
     merged = joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms)
-    out = s.select("key", "version", "side", "partition", "offset", "changed_at",
+    out = s.select("key", "version", "side", "partition", "offset", "changed_ms", "next_ms",
                    joins.route(F.col("p").isNotNull(), F.col("c").isNotNull()).alias("_route"), *merged)
     none = F.col("_route").isNull()
     return out.select(
@@ -254,7 +251,7 @@ def _joined_changes(spark: SparkSession, tables_dir: str, stamp_ms: int | None =
         F.coalesce("_route", F.lit("tombstone")).alias("route"),
         "paymentID", "cardID",
         F.when(~none, F.col("paymenttimeinMS")).alias("paymenttimeinMS"),
-        "fromID", "toID", "creationTime", "parentPresent", "childPresent", "changed_at",
+        "fromID", "toID", "creationTime", "parentPresent", "childPresent", "changed_ms", "next_ms",
     )
 
 
@@ -264,11 +261,11 @@ def unmatched_backlog_hourly(spark: SparkSession, tables_dir: str, timeout_ms: i
     Each state of a key adds one at the first hour that sees it and takes one off after the last, so a long wait
     costs two rows, however many hours it spans.
     """
-    changes = _joined_changes(spark, tables_dir, 0).select("key", "version", "route", F.unix_millis("changed_at").alias("t"))
+    changes = _joined_changes(spark, tables_dir, 0).select("route", F.col("changed_ms").alias("t"), "next_ms")
     hour = lambda ms: F.floor(ms / F.lit(HOUR_MS)).cast("bigint") + 1  # first full hour later than ms
     states = changes.select(
         "route", "t", hour(F.col("t")).alias("waits"), hour(F.col("t") + F.lit(timeout_ms)).alias("late"),
-        hour(F.lead("t").over(Window.partitionBy("key").orderBy("version"))).alias("over"),
+        hour(F.col("next_ms")).alias("over"),
     )
     step = lambda h, waiting, overdue: F.struct(h.alias("h"), F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue"))
     over = F.col("over")

@@ -99,7 +99,7 @@ def test_unmatched_backlog(spark, topics):
     folder, _ = topics
     states = {}
     for r in reconcile._joined_changes(spark, folder, 0).collect():
-        states.setdefault(r["key"], []).append((r["version"], norm(r["changed_at"]), r["route"]))
+        states.setdefault(r["key"], []).append((r["version"], r["changed_ms"], r["route"]))
     times = [t for s in states.values() for _, t, _ in s]
     want = Counter()
     for hour in range(min(times) // HOUR + 1, max(times) // HOUR + 2):
@@ -115,3 +115,28 @@ def test_empty_topics(spark, tmp_path):
     for job in (accounts.transactions_with_account_state, accounts.payments_near_account_change, status.payment_status_history,
                 reconcile.unmatched_backlog_hourly):
         assert job(spark, folder).isEmpty()
+
+
+def test_change_replay_does_not_depend_on_blocks(spark, tmp_path):
+    """One made-up payment with a long history on two partitions, against plain Python."""
+    rnd = random.Random(6)
+    payment, card = '{"paymentID": "p%d", "paymenttimeinMS": 1, "fromID": "F", "toID": "T"}', '{"paymentID": "p%d", "cardID": "c"}'
+    topics = {
+        name: [("HOT", None if rnd.random() < 0.2 else text % i, i % 2, i, i * 10 + rnd.randrange(-60, 60) + 100) for i in range(150)]
+        for name, text in (("txn_msgs", payment), ("card_msgs", card))
+    }
+    folder = write_topics(spark, str(tmp_path), {name: rows + rows[:20] for name, rows in topics.items()})
+    changes = []
+    for second, rows in enumerate(topics.values()):
+        latest = 0
+        for _, value, partition, offset, ms in sorted(rows, key=lambda r: r[2:4]):
+            latest = max(latest, ms)
+            changes.append((latest, second, partition, offset, value is not None))
+    want, present = [], [False, False]
+    for version, (_, second, partition, offset, there) in enumerate(sorted(changes), 1):
+        present[second] = there
+        route = {(True, True): "matched", (True, False): "childless", (False, True): "orphan", (False, False): "tombstone"}[tuple(present)]
+        want.append((version, ("parent", "child")[second], partition, offset, route))
+    for sizes in ({}, {"block_ms": 70, "block_offsets": 9}):
+        got = reconcile.table_reconcile_changelog(spark, folder, stamp_ms=0, **sizes)
+        assert sorted(tuple(r) for r in got.select("version", "side", "partition", "offset", "route").collect()) == want
