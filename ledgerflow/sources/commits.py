@@ -84,9 +84,11 @@ class VersionedTable:
         stored = self.spark.read.parquet(self._versions.committed(f"v={n}"))
         return stored.where(F.col("part") == name).select(f"{name}.*")
 
-    def all_parts(self, name: str) -> DataFrame | None:
-        """A part's rows of all versions together."""
+    def all_parts(self, name: str, versions: list[int] | None = None) -> DataFrame | None:
+        """A part's rows of all versions, or of the given ones, together."""
         stored = self._versions.read_all()
+        if stored is not None and versions is not None:
+            stored = stored.where(F.col("v").isin(versions))
         return None if stored is None else stored.where(F.col("part") == name).select(f"{name}.*")
 
     def commit(self, **parts: DataFrame) -> int:

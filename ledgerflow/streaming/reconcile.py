@@ -11,27 +11,21 @@ repeated batch never writes twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import TYPE_CHECKING
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import joins
 from ledgerflow.operators.offset_ranges import offset_ranges, outside_ranges
+from ledgerflow.operators.replay import running_max, running_state
 from ledgerflow.plans.reconcile import (
-    CHILD_COLS, INTERVAL_BUCKET_MS, INTERVAL_MS, PARENT_COLS, TIMEOUT_MS, full_payment_json, joined_columns,
+    CHILD_COLS, HOUR_MS, INTERVAL_BUCKET_MS, INTERVAL_MS, PARENT_COLS, TIMEOUT_MS, full_payment_json, joined_columns,
 )
 from ledgerflow.sources.commits import VersionedTable
 from ledgerflow.sources.records import decode_card_details, decode_transactions
 from ledgerflow.sources.topics import CARD_TOPIC, TRANSACTION_TOPIC, epoch_ms
 from ledgerflow.streaming.jobs import FILES, read_topic_stream, triggered
 
-if TYPE_CHECKING:
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupState
-
 GRACE_MS = 60_000
 LATENESS_MS = 3_600_000
 NEVER, ALWAYS = -(1 << 60), 1 << 60
@@ -141,66 +135,71 @@ def read_windowed_reconcile(spark: SparkSession, dest: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Table reconcile with keyed state
 
-_FIELDS = {"paymentID": "string", "paymenttimeinMS": "bigint", "fromID": "string", "toID": "string", "cardID": "string"}
-#: The current record of one side of a key.
-_SIDE = "partition int, offset bigint, ts_ms bigint, live boolean, " + ", ".join(f"{n} {t}" for n, t in _FIELDS.items())
-TABLE_STATE_SCHEMA = ", ".join(["changes bigint", *(f"{s}_{f}" for s in ("parent", "child") for f in _SIDE.split(", "))])
-TABLE_CHANGE_SCHEMA = (
-    "key string, event string, change bigint, side string, partition int, offset bigint, ts_ms bigint, last_change bigint, error string, "
-    + ", ".join(f"{s}_live boolean, {s}_paymentID string" for s in ("parent", "child"))
-    + ", paymenttimeinMS bigint, fromID string, toID string, cardID string"
-)
 
-
-def _side_records(decoded: DataFrame, side: str) -> DataFrame:
-    """Records with the fields of both sides; a bad record has a key of its own, so that it meets no other."""
-    fields = [(F.col(n) if n in decoded.columns else F.lit(None)).cast(t).alias(n) for n, t in _FIELDS.items()]
-    error = F.when(F.col("key").isNull(), F.lit("null_key")).otherwise(F.col("error"))
-    own = F.concat_ws("\0", F.lit("\0bad"), F.lit(side), "partition", "offset")
+def _side_records(decoded: DataFrame, side: str, cols: list[str]) -> DataFrame:
+    """Records of one side with their fields in a struct named after it; ``error`` also names a missing key."""
     return decoded.select(
-        F.when(error.isNull(), F.col("key")).otherwise(own).alias("state_key"), "key", F.lit(side).alias("side"), "partition", "offset",
-        epoch_ms("timestamp").alias("ts_ms"), (~F.col("is_tombstone")).alias("live"), error.alias("error"), *fields,
-    ).fillna(0, ["paymenttimeinMS"])
+        "key", F.lit(side).alias("side"), "partition", "offset", epoch_ms("timestamp").alias("ts_ms"),
+        F.when(F.col("key").isNull(), F.lit("null_key")).otherwise(F.col("error")).alias("error"),
+        F.struct((~F.col("is_tombstone")).alias("live"), *cols).alias(side),
+    )
 
 
-def apply_table_records(_: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's new records in order and give the joined record after each.
+def _holders(version: int, above: int = 0) -> list[int]:
+    """Versions whose ``states`` together hold all that changed after version ``above``.
 
-    Order is the running maximum record time of a side, then parent before child, then offset.  A record that is not newer than
-    its side's current one is a copy or was replaced.  Deleted keys stay in the state, so that a late copy cannot bring them back.
+    Version ``n`` also repeats what changed in the versions before it, back to ``n - (n & -n)``.  So few versions are read,
+    and a state is written again only when the number of versions doubles.
     """
-    import pandas as pd
-
-    names = [part.split()[0] for part in TABLE_STATE_SCHEMA.split(", ")]
-    now = dict(zip(names, state.get if state.exists else [None] * len(names), strict=True))
-    rows = pd.concat(list(chunks), ignore_index=True).drop_duplicates(["side", "partition", "offset"])
-    rows = rows.sort_values(["side", "partition", "offset"])
-    before = rows["side"].map({s: now[f"{s}_ts_ms"] or 0 for s in ("parent", "child")})
-    rows["ts_order"] = rows.assign(t=rows["ts_ms"].clip(lower=before)).groupby("side")["t"].cummax()
-    rows["second"] = rows["side"] == "child"
-    text = lambda v: v if isinstance(v, str) else None
-    out = []
-    for r in rows.sort_values(["ts_order", "second", "partition", "offset"]).to_dict("records"):
-        s = r["side"]
-        last = now[f"{s}_partition"], now[f"{s}_offset"]
-        if last[0] is not None and (r["partition"], r["offset"]) <= last:
-            continue
-        error = text(r["error"])
-        now["changes"] = (now["changes"] or 0) + 1
-        now |= {f"{s}_partition": int(r["partition"]), f"{s}_offset": int(r["offset"]), f"{s}_live": bool(r["live"]) and error is None}
-        now[f"{s}_ts_ms"] = max(int(r["ts_ms"]), now[f"{s}_ts_ms"] or 0)
-        now |= {f"{s}_{n}": int(r[n]) if t == "bigint" else text(r[n]) for n, t in _FIELDS.items()}
-        out.append({
-            "key": text(r["key"]), "event": "rejected" if error else "change", "change": now["changes"], "side": s,
-            "partition": int(r["partition"]), "offset": int(r["offset"]), "ts_ms": int(r["ts_ms"]), "error": error,
-            "last_change": max(now["parent_ts_ms"] or 0, now["child_ts_ms"] or 0),
-            **{f"{x}_{n}": now[f"{x}_{n}"] for x in ("parent", "child") for n in ("live", "paymentID")},
-            "paymenttimeinMS": now["parent_paymenttimeinMS"] or 0,  # a null would turn the column into floats
-            "fromID": now["parent_fromID"], "toID": now["parent_toID"], "cardID": now["child_cardID"],
-        })
-    if out:
-        state.update(tuple(now[n] for n in names))
-        yield pd.DataFrame(out)
+    found = []
+    while version > above:
+        found.append(version)
+        version -= version & -version
+    return found
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    return states.groupBy("key").agg(F.max_by(F.struct("changes", "parent", "child"), "changes").alias("s")).select("key", "s.*")
+
+
+def _next_states(table: VersionedTable, new: DataFrame | None) -> DataFrame:
+    """The ``states`` part of the next version, with one row per key: ``new`` ones and those that it repeats."""
+    last = table.version()
+    held = _holders(last, above=last + 1 - (last + 1 & -(last + 1)))
+    if not held:
+        return table.part("states").where("false") if new is None else new
+    old = table.all_parts("states", held)
+    return _newest(old if new is None else old.unionByName(new))
+
+
+def apply_table_records(records: DataFrame, states: DataFrame | None) -> DataFrame:
+    """Apply new records to the ``states`` of their keys and give the state after each, as ``parent`` and ``child``.
+
+    Order is the running maximum record time of a side, then parent before child, then partition and offset.  A record that is not newer than
+    its side's current one is a copy or was replaced.  Deleted keys keep a state, so that a late copy cannot bring them back.
+    ``next_ms`` is null for a key's last record.
+    """
+    if states is None:
+        rows = records.withColumns({"changes": F.lit(0).cast("bigint"), "last_ms": F.lit(None).cast("bigint")})
+        before = {"parent": F.lit(None), "child": F.lit(None)}
+    else:
+        old = _newest(states.join(records.select("key").distinct(), "key", "left_semi"))
+        old = old.select("key", "changes", F.col("parent").alias("old_parent"), F.col("child").alias("old_child"))
+        own = lambda field: F.when(F.col("side") == "parent", F.col(f"old_parent.{field}")).otherwise(F.col(f"old_child.{field}"))
+        place = F.struct("partition", "offset") > F.struct(own("partition"), own("offset"))
+        rows = records.join(old, "key", "left").where(own("offset").isNull() | place).withColumn("last_ms", own("ts_ms"))
+        before = {side: F.col(f"old_{side}") for side in ("parent", "child")}
+    rows = running_max(rows.fillna(0, ["changes"]), ["key", "side"], "ts_ms", "max_ms")
+    rows = rows.withColumns({"changed_ms": F.greatest("max_ms", "last_ms"), "second": F.col("side") == "child"})
+    now = {
+        side: F.when(F.col("side") == side, F.struct("partition", "offset", F.col("changed_ms").alias("ts_ms"), f"{side}.*"))
+        for side in ("parent", "child")
+    }
+    done = running_state(rows.withColumns(now), "key", "changed_ms", ["second", "partition", "offset"], ["parent", "child"], HOUR_MS)
+    return done.select(
+        "key", "side", "partition", "offset", "ts_ms", "next_ms", (F.col("changes") + F.col("version")).alias("changes"),
+        *(F.coalesce(side, before[side]).alias(side) for side in ("parent", "child")),
+    )
 
 
 def reconcile_table(spark: SparkSession, dest: str) -> VersionedTable:
@@ -208,30 +207,30 @@ def reconcile_table(spark: SparkSession, dest: str) -> VersionedTable:
     return VersionedTable(spark, f"{dest}/table")
 
 
-def _merged(changes: DataFrame, stamp_ms: int | None) -> DataFrame:
+def _merged(applied: DataFrame, stamp_ms: int | None) -> DataFrame:
     """Joined records as the batch job has them, with their route; ``tombstone`` if neither side is left."""
-    side = lambda s, cols: F.when(F.coalesce(f"{s}_live", F.lit(False)), F.struct(F.col(f"{s}_paymentID").alias("paymentID"), *cols))
-    pairs = changes.select("*", side("parent", ["paymenttimeinMS", "fromID", "toID"]).alias("p"), side("child", ["cardID"]).alias("c"))
+    live = [F.when(F.col(f"{side}.live"), F.col(side)).alias(short) for side, short in (("parent", "p"), ("child", "c"))]
     route = F.coalesce(joins.route(F.col("p").isNotNull(), F.col("c").isNotNull()), F.lit("tombstone"))
-    found = pairs.select(
-        "key", "event", "change", "side", "partition", "offset", "last_change", route.alias("route"),
+    found = applied.select("*", *live).select(
+        "key", F.lit("change").alias("event"), F.col("changes").alias("change"), "side", "partition", "offset",
+        F.greatest("parent.ts_ms", "child.ts_ms").alias("last_change"), route.alias("route"),
         *joins.merge_parent_child(F.col("p"), F.col("c"), stamp_ms),
     )
     return found.withColumn("value", F.when(F.col("route") != "tombstone", full_payment_json()))
 
 
-def _report_overdue(table: VersionedTable, changes: DataFrame | None, expiry: int, timeout_ms: int, **parts: DataFrame) -> None:
-    """Write ``changes``, and report the keys that wait for their other side since before ``expiry`` less the timeout.
+def _report_overdue(table: VersionedTable, newest: DataFrame | None, expiry: int, timeout_ms: int, **parts: DataFrame) -> None:
+    """Write ``parts``, and report the keys that wait for their other side since before ``expiry`` less the timeout.
 
-    Only keys that wait are looked through.  A later change takes a key's place, so a match ends the wait.
+    ``newest`` has the last change of each key with new records.  Only keys that wait are looked through.  A later change takes a key's
+    place, so a match ends the wait.
     """
     old = table.part("waiting")
-    states = old if changes is None else changes if old is None else old.unionByName(changes)
-    newest = states.groupBy("key").agg(F.max_by(F.struct(*states.columns), "change").alias("s")).select("s.*")
-    waiting = newest.where(F.col("route").isin("orphan", "childless"))
+    states = old if newest is None else newest if old is None else old.unionByName(newest)
+    last = states.groupBy("key").agg(F.max_by(F.struct(*states.columns), "change").alias("s")).select("s.*")
+    waiting = last.where(F.col("route").isin("orphan", "childless"))
     overdue = F.col("last_change") + timeout_ms < expiry
-    written = {} if changes is None else {"changes": changes}
-    table.commit(waiting=waiting.where(~overdue), reports=waiting.where(overdue).withColumn("event", F.lit("timeout")), **written, **parts)
+    table.commit(waiting=waiting.where(~overdue), reports=waiting.where(overdue).withColumn("event", F.lit("timeout")), **parts)
 
 
 def start_table_reconcile(
@@ -240,27 +239,38 @@ def start_table_reconcile(
 ) -> StreamingQuery:
     """Start the table reconcile: the joined record after every change of a key, and one report for each unmatched state that lasts too long.
 
-    State holds one row per key.  Records that cannot be decoded or have no key are written once to ``rejected``.
+    The state of a key is its current record on each side.  Records that cannot be decoded or have no key are written once to ``rejected``.
     """
     txn, card = _both_sides(spark, tables_dir, files)
-    records = _side_records(decode_transactions(txn), "parent").unionByName(_side_records(decode_card_details(card), "child"))
-    out = records.groupBy("state_key").applyInPandasWithState(apply_table_records, TABLE_CHANGE_SCHEMA, TABLE_STATE_SCHEMA, "update", "NoTimeout")
+    records = _side_records(decode_transactions(txn), "parent", PARENT_COLS).unionByName(
+        _side_records(decode_card_details(card), "child", CHILD_COLS), allowMissingColumns=True
+    )
     table = reconcile_table(spark, dest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         done = table.part("batch")
         if done is not None and done.first()["id"] >= batch_id:
             return  # written before a restart
-        batch.persist()
-        progress = _progress(table, batch.withColumn("source", F.concat_ws(":", "side", "partition")))
+        place = ["side", "partition", "offset"]
+        batch = batch.dropDuplicates(place).persist()
+        bad = batch.where(F.col("error").isNotNull()).select(*place, "key", "error", "ts_ms")
+        version = table.version()
+        if version:
+            bad = bad.join(table.all_parts("rejected").select(*place), place, "left_anti")
+        states = table.all_parts("states", _holders(version)) if version else None
+        applied = apply_table_records(batch.where(F.col("error").isNull()).drop("error"), states).persist()
+        timed = applied.select("side", "partition", "ts_ms").unionByName(bad.select("side", "partition", "ts_ms"))
+        progress = _progress(table, timed.withColumn("source", F.concat_ws(":", "side", "partition")))
+        last = applied.where(F.col("next_ms").isNull())
         _report_overdue(
-            table, _merged(batch.where("event = 'change'"), stamp_ms), _expiry(progress, partitions, lateness_ms), timeout_ms,
-            progress=progress, batch=spark.range(batch_id, batch_id + 1),
-            rejected=batch.where("event = 'rejected'").select("side", "partition", "offset", "key", "error"),
+            table, _merged(last, stamp_ms), _expiry(progress, partitions, lateness_ms), timeout_ms,
+            changes=_merged(applied, stamp_ms), states=_next_states(table, last.select("key", "changes", "parent", "child")),
+            progress=progress, batch=spark.range(batch_id, batch_id + 1), rejected=bad.drop("ts_ms"),
         )
+        applied.unpersist()
         batch.unpersist()
 
-    w = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return triggered(w, available_now).start()
 
 
@@ -270,7 +280,10 @@ def finish_table_reconcile(spark: SparkSession, dest: str, timeout_ms: int = TIM
     if table.version():
         progress = table.part("progress")
         last = progress.agg(F.max("ts_ms")).first()[0]
-        _report_overdue(table, None, NEVER if last is None else last, timeout_ms, progress=progress, batch=table.part("batch"))
+        _report_overdue(
+            table, None, NEVER if last is None else last, timeout_ms,
+            progress=progress, batch=table.part("batch"), states=_next_states(table, None),
+        )
 
 
 def read_table_reconcile(spark: SparkSession, dest: str) -> DataFrame:

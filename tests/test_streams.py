@@ -95,6 +95,29 @@ def test_table_changes_and_reports(spark):
     assert sorted((r["side"], r["partition"], r["offset"]) for r in bad) == _rejected(spark)
 
 
+def test_table_states_continue_over_batches(spark):
+    """Made-up records of few keys: applied in five parts, with copies, they give what they give at once."""
+    fields = "live boolean, paymentID string"
+    schema = f"key string, side string, partition int, offset bigint, ts_ms bigint, parent struct<{fields}>, child struct<{fields}>"
+    rows = []
+    for i in range(40):
+        side = "parent" if i % 3 else "child"
+        value = (i % 7 != 0, f"p{i}")
+        rows.append((f"k{i % 4}", side, 0, i, 1000 * i, value if side == "parent" else None, value if side == "child" else None))
+    cols = ["key", "side", "partition", "offset", "changes", "parent", "child"]
+    whole = stream.apply_table_records(spark.createDataFrame(rows, schema), None)
+    assert "Pandas" not in whole._jdf.queryExecution().toString()  # a Python call for each key does not scale
+    table, got = tables.VersionedTable(spark, tempfile.mkdtemp()), []
+    for i in range(5):
+        version = table.version()
+        states = table.all_parts("states", stream._holders(version)) if version else None
+        part = spark.createDataFrame(rows[max(0, 8 * i - 3) : 8 * i + 8], schema)
+        applied = stream.apply_table_records(part, states)
+        got += [tuple(r) for r in applied.select(*cols).collect()]
+        table.commit(states=stream._next_states(table, applied.where("next_ms IS NULL").select("key", "changes", "parent", "child")))
+    assert sorted(got, key=str) == sorted((tuple(r) for r in whole.select(*cols).collect()), key=str)
+
+
 def test_interrupted_merge_leaves_no_trace(spark):
     topic = tables.read_topic(spark, data_dir("sf0.001"), "txn_msgs")
     table = tables.VersionedTable(spark, tempfile.mkdtemp())
