@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.exact_duplicates import _deliver, exact_duplicates, ingest
+from ledgerflow.llm.exact_duplicates import _deliver, exact_duplicates, ingest, likely_hits
 
 ROWS = [(1, "a b"), (2, "ab"), (3, " a\tb "), (4, "a b\n\x0b"), (5, None), (6, ""), (7, " \r\x0c"), (8, "Ab"), (9, "a b"),
         (10, "é" * 9000), (11, "é " * 9000), (12, "other"), (12, "other")]
@@ -72,3 +72,10 @@ def test_a_delivery_that_failed_before_its_stream_can_follow_later(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_few_texts_are_compared(spark):
+    digest = F.sha2(F.col("id").cast("string"), 256).alias("digest")
+    texts, repeated = spark.range(20_000).select("id", digest), spark.range(0, 20_000, 50).select(digest)
+    found = {r["id"] for r in likely_hits(texts, repeated).collect()}
+    assert found >= set(range(0, 20_000, 50)) and len(found) < 420
