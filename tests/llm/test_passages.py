@@ -73,5 +73,34 @@ def test_changed_passages_are_found(spark):
     assert min(shares.values()) >= 0.7 and sum(shares.values()) / len(shares) >= 0.9, shares
 
 
+def test_passages_are_found_although_earlier_texts_hold_their_parts(spark):
+    rnd = random.Random(5)
+    prose = lambda n: [f"w{rnd.randrange(20_000)}" for _ in range(n)]
+    passage, changed, repeated = prose(70), prose(70), prose(70)
+    other = [*changed[:12], "new", *changed[13:50], "new", *changed[51:]]
+    texts = [
+        prose(20) + passage[:40] + prose(20), prose(9) + passage[30:] + prose(20),
+        # These hold a part next to other known text.
+        passage[:40] + changed[:40], changed[30:] + passage[30:],
+        prose(30) + passage + prose(30), prose(10) + passage + prose(10), prose(15) + changed, prose(25) + other + prose(5),
+        repeated[:40] + prose(30) + repeated[30:] + prose(30) + repeated, prose(5) + repeated,
+    ]
+    rows = shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")).collect()
+    found = {(r["doc_id"], r["source_id"], r["start_word"], r["end_word"], r["source_start"], r["matched"]) for r in rows}
+    assert found == {(5, 4, 10, 80, 30, 70), (7, 6, 25, 95, 15, 68), (9, 8, 5, 75, 140, 70)}
+
+
+def test_every_seed_is_compared(spark):
+    rnd = random.Random(3)
+    prose = lambda n: [f"w{rnd.randrange(20_000)}" for _ in range(n)]
+    docs = []
+    for _ in range(100):
+        passage = prose(54)
+        changed = [w if i % 5 != 4 else "new" for i, w in enumerate(passage)]
+        docs += [prose(9) + passage, prose(20) + changed + prose(9)]
+    rows = shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in rows} == {(i, i - 1) for i in range(1, 200, 2)}
+
+
 def test_empty_table(spark):
     assert shared_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
