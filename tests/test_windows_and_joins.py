@@ -177,6 +177,15 @@ def test_running_fold_equals_the_lists(spark):
             assert got[g, i] == (first, last, i + 1)
 
 
+def test_updates_end_in_the_summary(spark):
+    updates = status.payment_status_updates(spark, data_dir("sf0.001"))
+    assert "aggregate(" not in updates._jdf.queryExecution().optimizedPlan().toString()  # no row folds its whole history again
+    want = status.payment_status_summary_frame(spark, data_dir("sf0.001"))
+    last = F.max_by(F.struct("window_end", "first_event", "last_event", "events"), F.struct("partition", "offset")).alias("last")
+    got = updates.groupBy("payment_id", "window_start").agg(last).select("payment_id", "window_start", "last.*")
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
 def test_upserts_are_idempotent_and_match_latest(spark):
     # Made-up changelog with copies, deletes and a re-insert.
     t = [("K1", _txn("K1"), 0, 0, 1), ("K1", _txn("K1", 2), 0, 1, 2), ("K2", _txn("K2"), 0, 2, 3),
