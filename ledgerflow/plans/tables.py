@@ -21,7 +21,7 @@ from ledgerflow.operators.stream_time import window_start_ms
 from ledgerflow.plans.status import GRACE_MS, WINDOW_MS, summary_inputs
 from ledgerflow.session import configure, work_dir
 from ledgerflow.sources.commits import VersionedTable
-from ledgerflow.sources.records import CARD_FIELDS, TRANSACTION_FIELDS, decode_card_details, decode_transactions, status_records
+from ledgerflow.sources.records import CARD_FIELDS, TRANSACTION_FIELDS, decode_card_details, decode_transactions, parsed_once, status_records
 from ledgerflow.sources.topics import CARD_TOPIC, STATUS_TOPIC, TRANSACTION_TOPIC, distinct_records, read_topic
 
 
@@ -102,16 +102,15 @@ def apply_status_increment(table: VersionedTable, increment: DataFrame, window_m
     """
     inputs = summary_inputs(status_records(increment)).persist()  # parsed once for all parts
     text = F.when(F.col("valid"), F.col("event_text"))  # an unreadable record opens a window but has no text
-    new = (
-        inputs.where(F.col("summary_key").isNotNull()).withColumn("event_text", text)
-        .groupBy("summary_key", window_start_ms("ts_ms", window_ms).alias("window_start_ms")).agg(F.collect_list(fold.entry()).alias("entries"))
+    new = inputs.where(F.col("summary_key").isNotNull()).withColumn("event_text", text).select(
+        "summary_key", window_start_ms("ts_ms", window_ms).alias("window_start_ms"), fold.entry().alias("entry")
     )
     old, progress = table.part("windows"), inputs.groupBy("partition").agg(F.max("ts_ms").alias("stream_time_ms"))
     if old is not None:
-        new = new.unionByName(old.where(~F.col("closed")).drop("closed"))
+        new = new.unionByName(old.where(~F.col("closed")).select("summary_key", "window_start_ms", F.explode("entries").alias("entry")))
         progress = progress.unionByName(table.part("progress")).groupBy("partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
     slowest = progress.agg(F.min("stream_time_ms")).first()[0] or 0
-    merged = new.groupBy("summary_key", "window_start_ms").agg(F.array_distinct(F.flatten(F.collect_list("entries"))).alias("entries"))
+    merged = new.groupBy("summary_key", "window_start_ms").agg(F.collect_set("entry").alias("entries"))
     reached = F.floor((F.col("ts_ms") - grace_ms) / window_ms).cast("bigint")
     version = table.commit(
         windows=merged.withColumn("closed", F.col("window_start_ms") + window_ms + grace_ms <= slowest),
@@ -142,10 +141,12 @@ def _closing_offsets(windows: DataFrame, reached: DataFrame, window_ms: int) ->
 def summary_table(table: VersionedTable, window_ms: int = WINDOW_MS) -> DataFrame:
     """The current summary of every window, windows with exactly one event left out."""
     parts = table.all_parts("windows").where("closed").unionByName(table.part("windows").where("NOT closed"))
-    merged = parts.groupBy("summary_key", "window_start_ms").agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    # Sorted entries have their repeats beside them, so that one pass over a long window finds them.
+    merged = parts.groupBy("summary_key", "window_start_ms").agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
     timed = merged.join(_closing_offsets(parts, table.all_parts("reached"), window_ms), "window_start_ms", "left")
     in_time = lambda e: F.coalesce(e["offset"] < F.try_element_at("closing", e["partition"]), F.lit(True))
-    kept = timed.withColumn("entries", F.array_sort(F.array_distinct(F.filter("entries", in_time)))).where(F.size("entries") > 0)
+    once = F.filter("entries", lambda e, i: in_time(e) & ~F.get("entries", i - 1).eqNullSafe(e))
+    kept = parsed_once(timed.select("summary_key", "window_start_ms", once.alias("entries"))).where(F.size("entries") > 0)
     s = kept.withColumn("entries", F.filter("entries", lambda e: e["text"].isNotNull()))
     bounds = fold.first_last(F.col("entries"))
     out = s.select(

@@ -63,3 +63,16 @@ def test_closed_windows_are_written_once(spark):
     late = records([2, 3], 100)  # far behind the stream's time
     tables.apply_status_increment(table, late)
     assert sorted(r["events"] and r["first_event"] for r in tables.summary_table(table).collect()) == [1, 10, 20, 30, 40]  # a time of 0 counts as unset
+
+
+def test_long_window_drops_repeats_in_one_pass(spark):
+    value = '{"PAYMENT_ID":"P","UPDATE_TIME":%d,"STATUS":"S%d","REASON_CODE":"0"}'
+    records = envelope(spark, [("k", value % (i + 1, i), 0, i, i) for i in range(3000)] + [("k", value % (9, 9), 0, 3000, 900_000)])
+    table = VersionedTable(spark, tempfile.mkdtemp())
+    for _ in range(2):  # the window is closed, so the second merge stores its entries again
+        tables.apply_status_increment(table, records)
+    summary = tables.summary_table(table)
+    assert "array_distinct(filter(" not in summary._jdf.queryExecution().optimizedPlan().toString()  # would compare all pairs of entries
+    (row,) = summary.collect()
+    assert row["events"] == ['{ "STATUS":"S%d", "REASON_CODE":"0"}' % i for i in range(3000)]
+    assert (row["first_event"], row["last_event"]) == (1, 3000)
